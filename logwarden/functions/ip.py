@@ -85,16 +85,14 @@ def with_network_bounds(df: DataFrame, network: str = "network", prefix: str = "
     pieces = parts.withColumns(
         {
             "_nb_addr": F.when(F.size("_nb_parts") <= 2, F.col("_nb_parts").getItem(0)),
-            "_nb_suffix": F.when(F.size("_nb_parts") == 1, F.lit("")).otherwise(
-                F.element_at(F.col("_nb_parts"), F.lit(2))
-            ),
+            "_nb_suffix": F.when(F.size("_nb_parts") == 2, F.element_at(F.col("_nb_parts"), F.lit(2))),
         }
     )
     mask_map = F.create_map(*[x for k, v in MASK_PREFIXES.items() for x in (F.lit(k), F.lit(v))])
     suffix = F.col("_nb_suffix")
     numeric = suffix.try_cast("bigint")
     prefix_len = (
-        F.when(suffix == "", F.lit(32))
+        F.when(suffix.isNull(), F.lit(32))
         .when(suffix.rlike("^[0-9]+$"), F.when(numeric <= 32, numeric.cast("int")))
         .otherwise(F.try_element_at(mask_map, suffix))
     )
@@ -126,8 +124,8 @@ def with_ipv6_flag(df: DataFrame, network: str = "network", out: str = "is_ipv6"
         }
     )
     body = F.col("_v6_body")
-    tail = F.regexp_extract(body, r"^(.*:)([0-9.]+)$", 2)
-    head = F.regexp_extract(body, r"^(.*:)([0-9.]+)$", 1)
+    tail = F.regexp_extract(body, r"^(.*:)([0-9]+\.[0-9.]*)$", 2)
+    head = F.regexp_extract(body, r"^(.*:)([0-9]+\.[0-9.]*)$", 1)
     stage2 = stage1.withColumn(
         "_v6_hex", F.when(tail == "", body).when(is_ipv4(tail), F.concat(head, F.lit("0:0")))
     )

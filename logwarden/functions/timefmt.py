@@ -1,9 +1,9 @@
 """Timestamp rules as Column expressions, independent of the session time zone.
 
-Request times are read component by component into ``timestamp_ntz`` values and
-moved between zones with ``convert_timezone``, so results do not change with
-``spark.sql.session.timeZone`` and daylight-saving gaps of the session zone
-cannot merge or shift values.
+Request times become UTC wall clocks (``timestamp_ntz``) through their own
+offsets and are moved between zones with ``convert_timezone``, so results do
+not change with ``spark.sql.session.timeZone`` and daylight-saving gaps of the
+session zone cannot merge or shift values.
 """
 
 from __future__ import annotations
@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 DEFAULT_TZ = "Asia/Seoul"
 
-# English month abbreviations, in calendar order, upper case.
-MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
-
-# dd/Mon/yyyy:HH:mm:ss followed by a space and a +hhmm or -hhmm offset.
-LOG_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
-
 # yyyy-MM-dd HH:mm:ss, the wall-clock format of stored summaries.
 WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """``1970-01-01 00:00:00`` as a ``timestamp_ntz`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _int(col: Column) -> Column:
@@ -38,28 +36,21 @@ def _wall_clock(year, month, day, hour, minute, second) -> Column:
     return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
 def log_time_utc(text: Column) -> Column:
     """UTC wall clock (``timestamp_ntz``) of a log time such as ``06/Jan/2025:10:00:13 +0900``.
 
-    Null when the text has no offset, an unknown month or an impossible date.
+    The text must be ``dd/Mon/yyyy:HH:mm:ss`` with an English month (any case),
+    one space and a ``+hhmm``/``-hhmm`` offset, and name a real date and time;
+    otherwise the result is null.  The parser is strict (no rollover of day 31
+    or second 60), and the offset fixes the instant, so the session time zone
+    plays no part.  ``text`` is referenced once, which keeps the expression
+    small when Catalyst inlines it into a pushed-down filter.
     """
-    ok = F.coalesce(text.rlike(LOG_TIME_PATTERN), F.lit(False))
-    pos = F.instr(F.lit(MONTHS), F.upper(F.substring(text, 4, 3)))
-    month = F.when((pos > 0) & (F.pmod(pos - 1, 3) == 0), F.floor((pos - 1) / 3) + 1)
-    wall = _wall_clock(
-        _int(F.substring(text, 8, 4)),
-        month.cast("int"),
-        _int(F.substring(text, 1, 2)),
-        _int(F.substring(text, 13, 2)),
-        _int(F.substring(text, 16, 2)),
-        _int(F.substring(text, 19, 2)),
-    )
-    off_h = _int(F.substring(text, 23, 2))
-    off_m = _int(F.substring(text, 25, 2))
-    sign = F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1)
-    offset_min = sign * (off_h * 60 + off_m)
-    valid = ok & (off_h <= 23) & (off_m <= 59)
-    return F.when(valid, F.timestamp_add("MINUTE", -offset_min, wall))
+    instant = F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
+    return instant_to_utc_ntz(instant)
 
 
 def utc_to_local(utc_ntz: Column, tz: str = DEFAULT_TZ) -> Column:
@@ -69,7 +60,7 @@ def utc_to_local(utc_ntz: Column, tz: str = DEFAULT_TZ) -> Column:
 
 def instant_to_utc_ntz(ts: Column) -> Column:
     """UTC wall clock of a ``timestamp`` (instant) column, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())
 
 
 def parse_wall_clock(text: Column) -> Column:

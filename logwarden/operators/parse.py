@@ -45,15 +45,17 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
     Added columns: ``matched`` (the cleaned line contains the format), ``ip``,
     ``time_text``, ``method``, ``url``, ``protocol``, ``status``, ``bytes``,
     ``response_ms``, ``ts_utc`` (the instant as UTC wall clock) and ``ts`` (the
-    wall clock in ``tz``).  Fields of unmatched lines are null.  U+FFFD marks
-    are removed before matching.  Each step is its own projection, so every
-    regular expression runs once per line.
+    wall clock in ``tz``).  Fields of unmatched lines are empty or null and
+    ``ts`` is null for them.  U+FFFD marks are removed before matching.  Each
+    step is its own projection, so every regular expression runs once per line.
     """
     clean = lines.withColumn("_clean", drop_replacement_chars(F.col("value")))
-    matched = clean.withColumn("matched", F.coalesce(F.col("_clean").rlike(pattern), F.lit(False)))
-    m = F.col("matched")
-    groups = matched.withColumns(
-        {f"_g{i}": F.when(m, _group(F.col("_clean"), i, pattern)) for i in range(1, 9)}
+    c = F.col("_clean")
+    groups = clean.withColumns(
+        {
+            "matched": F.coalesce(c.rlike(pattern), F.lit(False)),
+            **{f"_g{i}": _group(c, i, pattern) for i in range(1, 9)},
+        }
     )
     numbers = groups.withColumn("_resp", decimal_or_null(F.col("_g8")))
     resp = F.col("_resp")
@@ -65,7 +67,7 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
             "url": F.col("_g4"),
             "protocol": F.col("_g5"),
             "status": F.col("_g6").try_cast("int"),
-            "bytes": F.when(m, integer_or_zero(F.col("_g7"))),
+            "bytes": integer_or_zero(F.col("_g7")),
             "response_ms": F.when(~F.isnan(resp) & (F.abs(resp) < 9.2e18), resp.cast("bigint")),
             "ts_utc": log_time_utc(F.col("_g2")),
         }
@@ -74,42 +76,39 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
     return with_ts.drop("_clean", "_resp", *[f"_g{i}" for i in range(1, 9)])
 
 
-def valid_request_rows(parsed: DataFrame) -> DataFrame:
-    """Lines that matched the format and carry a valid time (possibly repeated)."""
-    return parsed.filter(F.col("matched") & F.col("ts").isNotNull())
+def distinct_lines(lines: DataFrame, columns=("record_id", "source", "line_no", "value")) -> DataFrame:
+    """One row per delivered record.
 
+    Re-delivered copies are exact (same ``record_id`` and every column), so a
+    ``distinct`` over the needed columns removes them.  It plans as a hash
+    aggregate with map-side pre-aggregation, spreads rows by a hash of the whole
+    record (no hot key), and the parsing that follows runs after the shuffle with
+    full parallelism whatever the layout of the input files.
+    """
+    return lines.select(*columns).distinct()
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``record_id``.  Re-delivered copies are exact, so any copy stands for all."""
-    return df.dropDuplicates(["record_id"])
 
+def _is_valid() -> Column:
+    return F.col("matched") & F.col("ts").isNotNull()
 
-def parse_log_lines(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Typed requests: one row per record whose line matches the format and has a valid time.
 
-    Parsing happens before the de-duplicating shuffle, so only the typed, pruned
-    columns travel through it.
-    """
-    parsed = valid_request_rows(parse_access_log(lines, pattern, tz))
-    return distinct_records(parsed.select(*REQUEST_COLUMNS))
+def parse_log_lines(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Typed requests: one row per record whose line matches the format and has a valid time."""
+    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
+    return parsed.filter(_is_valid()).select(*REQUEST_COLUMNS)
 
 
 def parse_log_lines_with_instant(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """As :func:`parse_log_lines`, keeping ``ts_utc`` and ``received_at`` for lateness checks."""
-    parsed = valid_request_rows(parse_access_log(lines, pattern, tz))
-    return distinct_records(parsed.select(*REQUEST_COLUMNS, "ts_utc", "received_at"))
+    records = distinct_lines(lines, ("record_id", "source", "line_no", "value", "received_at"))
+    parsed = parse_access_log(records, pattern, tz)
+    return parsed.filter(_is_valid()).select(*REQUEST_COLUMNS, "ts_utc", "received_at")
 
 
 def line_outcomes(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per record with ``source``, ``matched`` and ``valid`` flags."""
-    parsed = parse_access_log(lines, pattern, tz)
-    flags = parsed.select(
-        "record_id",
-        "source",
-        "matched",
-        (F.col("matched") & F.col("ts").isNotNull()).alias("valid"),
-    )
-    return distinct_records(flags)
+    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
+    return parsed.select("record_id", "source", "matched", _is_valid().alias("valid"))
 
 
 def parse_stats(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -131,12 +130,11 @@ def parse_stats(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_
 
 def rejected_log_lines(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """Lines that give no request, with ``reason`` ``no_match`` or ``bad_time``; value kept as stored."""
-    parsed = parse_access_log(lines, pattern, tz)
-    rejected = parsed.filter(~F.col("matched") | F.col("ts").isNull()).select(
+    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
+    return parsed.filter(~_is_valid()).select(
         "record_id",
         "source",
         "line_no",
         "value",
         F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"),
     )
-    return distinct_records(rejected)
