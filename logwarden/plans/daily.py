@@ -7,12 +7,19 @@ rows sharing a ``record_id`` are one delivered line.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.rules import is_domestic
+from logwarden.functions.rules import DOMESTIC_KEYWORDS, is_domestic
+from logwarden.functions.timefmt import DEFAULT_TZ
 from logwarden.operators import enrich, parse, summarize
-from logwarden.sources import tables
+from logwarden.session import run_folder
+from logwarden.sources import sinks, tables
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +128,128 @@ def non_domestic_ip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_threat_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file summary rows raising a threat flag, for same-day triage."""
     return summarize.daily_threat_flags(daily_ip_summary(spark, tables_dir))
+
+
+def current_week_label() -> str:
+    """ISO week of today's date, written like ``2025W03``."""
+    year, week, _ = datetime.date.today().isocalendar()
+    return f"{year}W{week:02d}"
+
+
+def run_daily_report(
+    spark: SparkSession,
+    lines: DataFrame,
+    blocks: DataFrame,
+    report_root: str,
+    summary_root: str,
+    week: str | None = None,
+    tz: str = DEFAULT_TZ,
+    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
+    top_summary: int = 30,
+    top_minutes: int = 50,
+) -> DataFrame:
+    """The daily analysis job over any number of log files (``source`` values).
+
+    Writes, under a new run folder ``report_root/<week>/run=<id>`` so that an
+    earlier report is never overwritten: ``before_filter``, ``after_filter`` and
+    ``only_domestic`` (enriched requests, partitioned by source),
+    ``ip_summary_top30``, ``per_min_top50`` (ordered by ip and minute) and
+    ``rejected_lines``.  The full per-IP summary goes to ``summary_root`` as CSV
+    under ``week=<label>/source=<file>``, replacing those partitions on rerun.
+
+    Returns one row per source with line and request counts.  A source with no
+    line matching the log format has failed and gives no row.
+    """
+    week = week or current_week_label()
+    run_root = f"{report_root.rstrip('/')}/{week}/run={uuid.uuid4().hex}"
+    parsed = parse.parse_access_log(parse.distinct_lines(lines), tz=tz).withColumn(
+        "_valid", F.col("matched") & F.col("ts").isNotNull()
+    )
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        line_stats = parsed.groupBy("source").agg(
+            F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("matched")).alias("parsed")
+        )
+        sinks.write_tables({"line_stats": line_stats}, run_root)
+        rejected = parsed.filter(~F.col("_valid")).select(
+            "record_id",
+            "source",
+            "line_no",
+            "value",
+            F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"),
+        )
+        sinks.write_tables({"rejected_lines": rejected}, run_root)
+        requests_df = parsed.filter(F.col("_valid")).select(*parse.REQUEST_COLUMNS)
+        enriched_df = enrich.enrich_requests(requests_df, enrich.asn_block_bounds(blocks)).withColumn(
+            "is_domestic", is_domestic(F.col("org"), keywords)
+        )
+        sinks.write_tables({"before_filter": enriched_df}, run_root, partition_by=("source",))
+    finally:
+        parsed.unpersist()
+
+    before = sinks.read_table(spark, f"{run_root}/before_filter")
+    report_cols = [*parse.REQUEST_COLUMNS, "asn", "org"]
+    sinks.write_tables(
+        {
+            "after_filter": before.filter(~F.col("is_domestic")).select(*report_cols),
+            "only_domestic": before.filter(F.col("is_domestic")).select(*report_cols),
+        },
+        run_root,
+        partition_by=("source",),
+    )
+    summary = summarize.ip_summary(before, ("source",))
+    sinks.write_daily_summary(summary, summary_root, week)
+    stored = (
+        spark.read.option("header", True)
+        .schema(
+            "IP string, hits bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, cnt_4xx bigint, "
+            "cnt_5xx bigint, pct_4xx double, pct_5xx double, dur_min double, rpm double, week string, source string"
+        )
+        .option("timestampNTZFormat", sinks.WALL_CLOCK_FORMAT)
+        .csv(summary_root)
+        .filter(F.col("week") == week)
+        .withColumnRenamed("IP", "ip")
+    )
+    per_minute = summarize.hits_per_minute(before, ("source",))
+    sinks.write_tables(
+        {
+            "ip_summary_top30": summarize.top_ip_summary(stored, top_summary, ("source",)),
+            "per_min_top50": summarize.top_ip_minutes(per_minute, stored, top_minutes, ("source",))
+            .repartition("source")
+            .sortWithinPartitions("source", "ip", "minute"),
+        },
+        run_root,
+    )
+    request_stats = before.groupBy("source").agg(
+        F.count(F.lit(1)).alias("valid"),
+        F.count_if(F.col("is_domestic")).alias("domestic"),
+        F.count_if(~F.col("is_domestic")).alias("non_domestic"),
+        F.count_distinct("ip").alias("distinct_ips"),
+    )
+    stats = (
+        sinks.read_table(spark, f"{run_root}/line_stats")
+        .filter(F.col("parsed") > 0)
+        .join(request_stats, "source", "left")
+        .select(
+            "source",
+            "total_lines",
+            "parsed",
+            (F.col("total_lines") - F.col("parsed")).alias("skipped"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("valid", "domestic", "non_domestic",
+                                                                               "distinct_ips")],
+        )
+    )
+    sinks.write_tables({"source_stats": stats}, run_root)
+    return sinks.read_table(spark, f"{run_root}/source_stats")
+
+
+def daily_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily analysis job over every log file; report tables go to a new run folder."""
+    out = run_folder(spark, "daily_log_report")
+    return run_daily_report(
+        spark,
+        tables.access_lines(spark, tables_dir),
+        tables.asn_blocks(spark, tables_dir),
+        f"{out}/reports",
+        f"{out}/ip_summary",
+    )
