@@ -174,7 +174,8 @@ def weekly_rollup(daily: DataFrame, by: Sequence[str] = ("week",), dur_mode: str
         F.min("first_seen").alias("first_seen_week"),
         F.max("last_seen").alias("last_seen_week"),
         F.count_distinct("file_date").alias("days_active"),
-        F.coalesce(F.sum("dur_min"), F.lit(0.0)).alias("_dur_sum"),
+        # Summed as decimals so the total does not depend on row order or partitioning.
+        F.coalesce(F.sum(F.col("dur_min").cast("decimal(38,18)")).cast("double"), F.lit(0.0)).alias("_dur_sum"),
     )
     if dur_mode == "sum":
         dur = F.col("_dur_sum")
