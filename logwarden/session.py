@@ -30,3 +30,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/logwarden/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialises ``df`` in the shared checkpoint folder and returns a DataFrame reading it back.
+
+    A lost executor then recomputes from the checkpoint, not from the raw input.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
