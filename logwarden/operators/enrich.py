@@ -31,6 +31,7 @@ from logwarden.functions.ip import (
     shift_right,
 )
 from logwarden.functions.rules import DOMESTIC_KEYWORDS, is_domestic
+from logwarden.session import cut_lineage
 
 MAX_ADDRESS = 4294967295
 
@@ -119,9 +120,15 @@ def lookup_dimension(bounds: DataFrame) -> DataFrame:
 
 
 def _dimension_side(dim: DataFrame) -> DataFrame:
-    """Broadcasts the dimension when its row count is within the bound, else leaves it to a shuffle join."""
-    rows = dim.count()
-    return F.broadcast(dim) if rows <= BROADCAST_MAX_ROWS else dim
+    """Materialises the dimension once, then broadcasts it when its row count is within the bound.
+
+    Above the bound it is left to a shuffle join on the bucket.  The checkpoint
+    means the count and the join read the same stored rows instead of building
+    the dimension twice.
+    """
+    stored = cut_lineage(dim)
+    rows = stored.count()
+    return F.broadcast(stored) if rows <= BROADCAST_MAX_ROWS else stored
 
 
 def resolve_addresses(df: DataFrame, bounds: DataFrame, ip_col: str = "ip") -> DataFrame:

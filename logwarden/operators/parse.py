@@ -51,13 +51,13 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
     """
     clean = lines.withColumn("_clean", drop_replacement_chars(F.col("value")))
     c = F.col("_clean")
+    # The partition id is non-deterministic, which stops Catalyst from pushing later
+    # filters below this projection and evaluating the regular expression a second time.
     groups = clean.withColumns(
-        {
-            "matched": F.coalesce(c.rlike(pattern), F.lit(False)),
-            **{f"_g{i}": _group(c, i, pattern) for i in range(1, 9)},
-        }
+        {**{f"_g{i}": _group(c, i, pattern) for i in range(1, 9)}, "_part": F.spark_partition_id()}
     )
-    numbers = groups.withColumn("_resp", decimal_or_null(F.col("_g8")))
+    # The time group can never be empty in a match, so it tells whether the line matched.
+    numbers = groups.withColumns({"matched": F.col("_g2") != "", "_resp": decimal_or_null(F.col("_g8"))})
     resp = F.col("_resp")
     typed = numbers.withColumns(
         {
@@ -73,7 +73,7 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
         }
     )
     with_ts = typed.withColumn("ts", utc_to_local(F.col("ts_utc"), tz))
-    return with_ts.drop("_clean", "_resp", *[f"_g{i}" for i in range(1, 9)])
+    return with_ts.drop("_clean", "_resp", "_part", *[f"_g{i}" for i in range(1, 9)])
 
 
 def distinct_lines(lines: DataFrame, columns=("record_id", "source", "line_no", "value")) -> DataFrame:
