@@ -44,8 +44,9 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
 
     Added columns: ``matched`` (the cleaned line contains the format), ``ip``,
     ``time_text``, ``method``, ``url``, ``protocol``, ``status``, ``bytes``,
-    ``response_ms``, ``ts_utc`` (the instant as UTC wall clock) and ``ts`` (the
-    wall clock in ``tz``).  Fields of unmatched lines are empty or null and
+    ``response_ms``, ``ts_utc`` (the instant as UTC wall clock), ``ts`` (the
+    wall clock in ``tz``) and ``valid`` (matched with a valid time).  Catalyst
+    drops the regular-expression groups a query does not use.  Fields of unmatched lines are empty or null and
     ``ts`` is null for them.  U+FFFD marks are removed before matching.  Each
     step is its own projection, so every regular expression runs once per line.
     """
@@ -73,42 +74,46 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
         }
     )
     with_ts = typed.withColumn("ts", utc_to_local(F.col("ts_utc"), tz))
-    return with_ts.drop("_clean", "_resp", "_part", *[f"_g{i}" for i in range(1, 9)])
-
-
-def distinct_lines(lines: DataFrame, columns=("record_id", "source", "line_no", "value")) -> DataFrame:
-    """One row per delivered record.
-
-    Re-delivered copies are exact (same ``record_id`` and every column), so a
-    ``distinct`` over the needed columns removes them.  It plans as a hash
-    aggregate with map-side pre-aggregation, spreads rows by a hash of the whole
-    record (no hot key), and the parsing that follows runs after the shuffle with
-    full parallelism whatever the layout of the input files.
+    # ``valid`` refers to the partition id (always >= 0), so a filter on it cannot be
+    # pushed below the projection that runs the regular expression and run it again.
+    flagged = with_ts.withColumn("valid", F.col("matched") & F.col("ts").isNotNull() & (F.col("_part") >= 0))
+    return flagged.drop("_clean", "_resp", "_part", *[f"_g{i}" for i in range(1, 9)])
+
+
+def parsed_requests(
+    lines: DataFrame,
+    columns=REQUEST_COLUMNS[1:],
+    pattern: str = LOG_PATTERN,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Valid requests with ``record_id`` and the given ``columns``, one row per record.
+
+    Lines are parsed where they are read, and re-delivered copies are removed
+    afterwards with a ``distinct`` over ``record_id`` and the requested columns.
+    Copies are exact, so this equals de-duplicating first; but the shuffle now
+    carries only the columns a query needs instead of the raw line text, it is a
+    hash aggregate with map-side pre-aggregation, and rows spread by a hash of
+    the whole key, so a heavy client causes no skew.
     """
-    return lines.select(*columns).distinct()
-
-
-def _is_valid() -> Column:
-    return F.col("matched") & F.col("ts").isNotNull()
+    parsed = parse_access_log(lines, pattern, tz)
+    wanted = [c for c in columns if c != "record_id"]
+    return parsed.filter(F.col("valid")).select("record_id", *wanted).distinct()
 
 
 def parse_log_lines(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """Typed requests: one row per record whose line matches the format and has a valid time."""
-    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
-    return parsed.filter(_is_valid()).select(*REQUEST_COLUMNS)
+    return parsed_requests(lines, REQUEST_COLUMNS, pattern, tz).select(*REQUEST_COLUMNS)
 
 
 def parse_log_lines_with_instant(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """As :func:`parse_log_lines`, keeping ``ts_utc`` and ``received_at`` for lateness checks."""
-    records = distinct_lines(lines, ("record_id", "source", "line_no", "value", "received_at"))
-    parsed = parse_access_log(records, pattern, tz)
-    return parsed.filter(_is_valid()).select(*REQUEST_COLUMNS, "ts_utc", "received_at")
+    return parsed_requests(lines, (*REQUEST_COLUMNS, "ts_utc", "received_at"), pattern, tz)
 
 
 def line_outcomes(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per record with ``source``, ``matched`` and ``valid`` flags."""
-    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
-    return parsed.select("record_id", "source", "matched", _is_valid().alias("valid"))
+    parsed = parse_access_log(lines, pattern, tz)
+    return parsed.select("record_id", "source", "matched", "valid").distinct()
 
 
 def parse_stats(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -130,11 +135,11 @@ def parse_stats(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_
 
 def rejected_log_lines(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
     """Lines that give no request, with ``reason`` ``no_match`` or ``bad_time``; value kept as stored."""
-    parsed = parse_access_log(distinct_lines(lines), pattern, tz)
-    return parsed.filter(~_is_valid()).select(
+    parsed = parse_access_log(lines, pattern, tz)
+    return parsed.filter(~F.col("valid")).select(
         "record_id",
         "source",
         "line_no",
         "value",
         F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"),
-    )
+    ).distinct()

@@ -22,21 +22,25 @@ from logwarden.session import run_folder
 from logwarden.sources import sinks, tables
 
 
-def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.parse_log_lines(tables.access_lines(spark, tables_dir))
+SUMMARY_INPUT = ("source", "ip", "ts", "status")
+
+
+def requests(spark: SparkSession, tables_dir: str, columns=parse.REQUEST_COLUMNS) -> DataFrame:
+    """Valid requests, one row per record, with ``record_id`` and ``columns`` only."""
+    return parse.parsed_requests(tables.access_lines(spark, tables_dir), columns)
 
 
 def block_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.asn_block_bounds(tables.asn_blocks(spark, tables_dir))
 
 
-def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.enrich_requests(requests(spark, tables_dir), block_bounds(spark, tables_dir))
+def enriched(spark: SparkSession, tables_dir: str, columns=parse.REQUEST_COLUMNS) -> DataFrame:
+    return enrich.enrich_requests(requests(spark, tables_dir, columns), block_bounds(spark, tables_dir))
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed requests: lines matching the log format with a valid time, one per record."""
-    return requests(spark, tables_dir)
+    return requests(spark, tables_dir).select(*parse.REQUEST_COLUMNS)
 
 
 def parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,12 +70,12 @@ def domestic_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domestic_split_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: valid requests before the domestic filter, after it and domestic only."""
-    return enrich.domestic_split_stats(enriched(spark, tables_dir))
+    return enrich.domestic_split_stats(enriched(spark, tables_dir, ("source", "ip")))
 
 
 def daily_ip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file and client address: hits, times, error counts and shares, minutes and rate."""
-    return summarize.ip_summary(requests(spark, tables_dir))
+    return summarize.ip_summary(requests(spark, tables_dir, SUMMARY_INPUT))
 
 
 def top_ip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,12 +85,12 @@ def top_ip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per log file, client address and clock minute."""
-    return summarize.hits_per_minute(requests(spark, tables_dir))
+    return summarize.hits_per_minute(requests(spark, tables_dir, ("source", "ip", "ts")))
 
 
 def top_ip_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file, the per-minute counts of the 50 busiest client addresses."""
-    reqs = requests(spark, tables_dir)
+    reqs = requests(spark, tables_dir, SUMMARY_INPUT)
     return summarize.top_ip_minutes(summarize.hits_per_minute(reqs), summarize.ip_summary(reqs), 50)
 
 
@@ -102,12 +106,12 @@ def invalid_asn_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asn_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct client address resolved by the nearest block starting at or below it."""
-    return enrich.asn_lookup(requests(spark, tables_dir), block_bounds(spark, tables_dir))
+    return enrich.asn_lookup(requests(spark, tables_dir, ("ip",)), block_bounds(spark, tables_dir))
 
 
 def unresolved_ip_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic of client addresses without an ASN and why the lookup failed."""
-    return enrich.unresolved_ip_traffic(requests(spark, tables_dir), block_bounds(spark, tables_dir))
+    return enrich.unresolved_ip_traffic(requests(spark, tables_dir, ("ip",)), block_bounds(spark, tables_dir))
 
 
 def domestic_org_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,24 +166,30 @@ def run_daily_report(
     """
     week = week or current_week_label()
     run_root = f"{report_root.rstrip('/')}/{week}/run={uuid.uuid4().hex}"
-    parsed = parse.parse_access_log(parse.distinct_lines(lines), tz=tz).withColumn(
-        "_valid", F.col("matched") & F.col("ts").isNotNull()
-    )
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once where the lines are read; the three outputs below each remove
+    # re-delivered copies with a distinct over only the columns they keep.
+    parsed = parse.parse_access_log(lines, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        line_stats = parsed.groupBy("source").agg(
-            F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("matched")).alias("parsed")
+        line_stats = (
+            parsed.select("record_id", "source", "matched")
+            .distinct()
+            .groupBy("source")
+            .agg(F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("matched")).alias("parsed"))
         )
         sinks.write_tables({"line_stats": line_stats}, run_root)
-        rejected = parsed.filter(~F.col("_valid")).select(
-            "record_id",
-            "source",
-            "line_no",
-            "value",
-            F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"),
+        rejected = (
+            parsed.filter(~F.col("valid"))
+            .select(
+                "record_id",
+                "source",
+                "line_no",
+                "value",
+                F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"),
+            )
+            .distinct()
         )
         sinks.write_tables({"rejected_lines": rejected}, run_root)
-        requests_df = parsed.filter(F.col("_valid")).select(*parse.REQUEST_COLUMNS)
+        requests_df = parsed.filter(F.col("valid")).select(*parse.REQUEST_COLUMNS).distinct()
         enriched_df = enrich.enrich_requests(requests_df, enrich.asn_block_bounds(blocks)).withColumn(
             "is_domestic", is_domestic(F.col("org"), keywords)
         )

@@ -19,7 +19,7 @@ def ip_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     time at the end, which leaves the table unchanged.
     """
     root = run_folder(spark, "ip_history_upsert") + "/history"
-    summary = summarize.ip_summary(daily.requests(spark, tables_dir), ("source",)).withColumn(
+    summary = summarize.ip_summary(daily.requests(spark, tables_dir, daily.SUMMARY_INPUT), ("source",)).withColumn(
         "_week", F.coalesce(iso_week_label(date_from_digits(F.col("source"))), F.lit(""))
     )
     summary = cut_lineage(summary)
