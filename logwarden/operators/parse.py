@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.numeric import decimal_or_null, integer_or_zero
 from logwarden.functions.text import drop_replacement_chars
 from logwarden.functions.timefmt import DEFAULT_TZ, log_time_utc, utc_to_local
+from logwarden.session import spread_if_narrow
 
 # Groups: ip, time, method, url, protocol, status, bytes, response time.  (?U) gives
 # \s and \S their Unicode meaning.
@@ -50,7 +51,7 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
     ``ts`` is null for them.  U+FFFD marks are removed before matching.  Each
     step is its own projection, so every regular expression runs once per line.
     """
-    clean = lines.withColumn("_clean", drop_replacement_chars(F.col("value")))
+    clean = spread_if_narrow(lines).withColumn("_clean", drop_replacement_chars(F.col("value")))
     c = F.col("_clean")
     # The partition id is non-deterministic, which stops Catalyst from pushing later
     # filters below this projection and evaluating the regular expression a second time.
