@@ -1,4 +1,8 @@
-"""Approximate distinct counts, quantiles and heavy hitters over the whole log."""
+"""Approximate distinct counts, quantiles and heavy hitters over the whole log.
+
+The distinct estimates read their input in several branches (sketch, small-group
+recount, totals), so the projected requests are checkpointed once first.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import approx
 from logwarden.plans import daily
+from logwarden.session import cut_lineage
 
 
 def approx_distinct_ips_by_asn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses per autonomous system."""
-    return approx.approx_distinct_ips_by_asn(daily.enriched(spark, tables_dir, ("ip",)))
+    return approx.approx_distinct_ips_by_asn(cut_lineage(daily.enriched(spark, tables_dir, ("ip",))))
 
 
 def approx_response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +30,9 @@ def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_urls_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct URLs per client address."""
-    return approx.approx_distinct_urls_by_ip(daily.requests(spark, tables_dir, ("ip", "url")))
+    return approx.approx_distinct_urls_by_ip(cut_lineage(daily.requests(spark, tables_dir, ("ip", "url"))))
 
 
 def approx_daily_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses per log file and per day."""
-    return approx.approx_daily_distinct_ips(daily.requests(spark, tables_dir, ("source", "ts", "ip")))
+    return approx.approx_daily_distinct_ips(cut_lineage(daily.requests(spark, tables_dir, ("source", "ts", "ip"))))
