@@ -33,14 +33,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialises ``df`` in the shared checkpoint folder and returns a DataFrame reading it back.
+    """Stores ``df`` as Parquet in the shared folder and returns a DataFrame reading it back.
 
-    A lost executor then recomputes from the checkpoint, not from the raw input.
+    The rows are computed once (a checkpoint would compute them twice: once to
+    count and once to save), and a lost executor later recomputes from the
+    stored table, not from the raw input.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(df.sparkSession)}/logwarden/cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread_if_narrow(df):
