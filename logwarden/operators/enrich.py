@@ -250,18 +250,15 @@ def asn_block_overlaps(bounds: DataFrame) -> DataFrame:
         "prefix",
         shift_right(F.col("ip_start"), 32 - F.col("prefix")).alias("key"),
     )
-    lengths = keyed.select("prefix").distinct()
-    probe = (
-        nets.join(F.broadcast(lengths))
-        .select(
-            F.col("network").alias("a_net"),
-            F.col("ip_start").alias("a_start"),
-            F.col("ip_end").alias("a_end"),
-            F.col("asn").alias("a_asn"),
-            "prefix",
-            shift_right(F.col("ip_start"), 32 - F.col("prefix")).alias("key"),
-        )
-    )
+    # At most 33 prefix lengths exist; each network is probed once per length present.
+    lengths = sorted(r["prefix"] for r in keyed.select("prefix").distinct().collect())
+    probe = nets.select(
+        F.col("network").alias("a_net"),
+        F.col("ip_start").alias("a_start"),
+        F.col("ip_end").alias("a_end"),
+        F.col("asn").alias("a_asn"),
+        F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("prefix"),
+    ).withColumn("key", shift_right(F.col("a_start"), 32 - F.col("prefix")))
     pairs = probe.join(_dimension_side(build), ["prefix", "key"]).filter(F.col("a_net") != F.col("b_net"))
     b_outer = (F.col("b_start") < F.col("a_start")) | (
         (F.col("b_start") == F.col("a_start"))

@@ -249,3 +249,35 @@ def test_reputation_match_with_repeats_and_null_keys(spark):
     assert stats == {"abuse_rows": 5, "all_rows": 3, "matched_rows": 3, "left_only_rows": 2, "right_only_rows": 1}
     scores = [r["score"] for r in reputation.rank_matches(reputation.match_reputation(feed, traffic)).collect()]
     assert scores == [100.0, 90.0, 75.0]
+
+
+def test_block_overlaps_match_brute_force(spark):
+    rng = random.Random(23)
+    rows, nets = [], {}
+    for k in range(160):
+        length = rng.choice([8, 12, 16, 20, 24, 28, 32])
+        if k % 3 == 0 and nets:
+            parent_start, parent_end = rng.choice(list(nets.values()))
+            base = rng.randint(parent_start, parent_end)
+        else:
+            base = rng.randrange(0, 1 << 32)
+        start = base & ~((1 << (32 - length)) - 1) & 0xFFFFFFFF
+        dotted = ".".join(str((start >> s) & 255) for s in (24, 16, 8, 0))
+        name = f"{dotted}/{length}"
+        nets[name] = (start, start + (1 << (32 - length)) - 1)
+        rows.append((name, k, f"org{k}"))
+    rows.append(rows[0])
+    bounds = enrich.asn_block_bounds(blocks_df(spark, rows))
+    got = {(r["outer_network"], r["inner_network"]): (r["nested"], r["gap_addresses"])
+           for r in enrich.asn_block_overlaps(bounds).collect()}
+    want = {}
+    names = sorted(nets)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            (a_s, a_e), (b_s, b_e) = nets[a], nets[b]
+            if a_s <= b_e and b_s <= a_e:
+                outer, inner = sorted([a, b], key=lambda n: (nets[n][0], -nets[n][1], n))
+                (o_s, o_e), (i_s, i_e) = nets[outer], nets[inner]
+                nested = o_s <= i_s and i_e <= o_e
+                want[(outer, inner)] = (nested, max(o_e - i_e, 0) if nested else 0)
+    assert got == want
