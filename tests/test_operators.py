@@ -281,3 +281,31 @@ def test_block_overlaps_match_brute_force(spark):
                 nested = o_s <= i_s and i_e <= o_e
                 want[(outer, inner)] = (nested, max(o_e - i_e, 0) if nested else 0)
     assert got == want
+
+
+def test_summary_file_check_and_scan(spark):
+    files = {
+        "ip_summary/2025W01/ip_summary_h_20250101_access.csv": ["IP,hits,first_seen,last_seen,cnt_4xx,cnt_5xx,dur_min", "a,1,,,0,0,1", ""],
+        "ip_summary/2025W01/ip_summary_h_20250101_access.csv.bak": ["IP,hits,first_seen,last_seen", "a,1,,"],
+        "ip_summary/2025W01/legacy/old_20250102.csv": ["IP,hits,first_seen", "b,2,"],
+        "ip_summary/2025W02/ip_summary_h_20250106_access.csv": ['"IP",hits,"first_seen",last_seen,Org', 'c,3,,,"X, Inc."'],
+    }
+    lines = summary_lines_df(spark, files)
+    check = {r["file_name"]: r for r in rollup.summary_file_check(lines).collect()}
+    first = check["ip_summary/2025W01/ip_summary_h_20250101_access.csv"]
+    assert (first["in_scope"], first["data_lines"], first["missing"], first["has_dur_min"], first["has_counts"]) == (
+        True, 1, "", True, True
+    )
+    assert check["ip_summary/2025W01/ip_summary_h_20250101_access.csv.bak"]["in_scope"] is False
+    legacy = check["ip_summary/2025W01/legacy/old_20250102.csv"]
+    assert (legacy["in_scope"], legacy["missing"], legacy["week"]) == (False, "last_seen", "2025W01")
+    quoted = check["ip_summary/2025W02/ip_summary_h_20250106_access.csv"]
+    assert (quoted["missing"], quoted["has_counts"]) == ("", False)
+    scan = {(r["week"], r["recursive"], r["file_name"].rsplit("/", 1)[1]) for r in rollup.summary_files_scan(lines).collect()}
+    assert scan == {
+        ("2025W01", False, "ip_summary_h_20250101_access.csv"),
+        ("2025W01", True, "ip_summary_h_20250101_access.csv"),
+        ("2025W01", True, "old_20250102.csv"),
+        ("2025W02", False, "ip_summary_h_20250106_access.csv"),
+        ("2025W02", True, "ip_summary_h_20250106_access.csv"),
+    }

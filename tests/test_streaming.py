@@ -80,6 +80,23 @@ def test_request_streams_match_batch(spark, small_tables, scratch_dir):
     assert rs.too_late_total(spark, out2) == parsed.count() - on_time.count()
     assert same_rows(rs.alerts_result(spark, out2), want.filter(F.col("hits") >= 20))
 
+    landing3 = os.path.join(scratch_dir, "landing3")
+    out3 = os.path.join(scratch_dir, "out3")
+
+    def stream3():
+        return rs.distinct_record_stream(rs.read_line_stream(spark, landing3, "*.parquet", max_files=1))
+
+    run_in_runs(spark, landing3, chunk_paths, stream3, rs.day_summary_writer(out3), os.path.join(out3, "_ck"))
+    requests = parse.parse_log_lines(lines)
+    want_days = requests.groupBy(F.to_date("ts").alias("day"), "ip").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.count_if(F.col("status").between(400, 499)).alias("cnt_4xx"),
+        F.count_if(F.col("status").between(500, 599)).alias("cnt_5xx"),
+    )
+    assert same_rows(rs.day_summary_result(spark, out3), want_days)
+
 
 def test_summary_stream_matches_batch(spark, small_tables, scratch_dir):
     lines = tables.summary_lines(spark, small_tables)
