@@ -18,8 +18,11 @@ from logwarden.functions.timefmt import DEFAULT_TZ, log_time_utc, utc_to_local
 from logwarden.session import spread_if_narrow
 
 # Groups: ip, time, method, url, protocol, status, bytes, response time.  (?U) gives
-# \s and \S their Unicode meaning.
-LOG_PATTERN = r'(?U)(\S+)\s+\[([^\]]+)\]\s+"([A-Z]+)\s+([^"]+?)\s+([^"]+)"\s+(\d{3})\s+(\S+)(?:\s+(\S+))?'
+# \s and \S their Unicode meaning.  Quantifiers are possessive (++) wherever giving
+# characters back could never lead to another match, which saves backtracking; the
+# white space around the lazy URL group stays backtracking so a request of spaces
+# matches as it does with ordinary quantifiers.
+LOG_PATTERN = r'(?U)(\S++)\s++\[([^\]]++)\]\s++"([A-Z]++)\s+([^"]+?)\s+([^"]++)"\s++(\d{3})\s++(\S++)(?:\s++(\S++))?'
 
 REQUEST_COLUMNS = (
     "record_id",

@@ -309,3 +309,13 @@ def test_summary_file_check_and_scan(spark):
         ("2025W02", False, "ip_summary_h_20250106_access.csv"),
         ("2025W02", True, "ip_summary_h_20250106_access.csv"),
     }
+
+
+def test_requests_of_spaces_match_like_backtracking_quantifiers(spark):
+    values = [
+        f'192.0.2.1 {T} "GET    " 200 5',
+        f'192.0.2.1 {T} "GET a  " 200 5 7',
+    ]
+    rows = {r["record_id"]: r for r in parse.parse_log_lines(lines_df(spark, values)).collect()}
+    assert (rows[1]["url"], rows[1]["protocol"]) == (" ", " ")
+    assert (rows[2]["url"], rows[2]["protocol"], rows[2]["response_ms"]) == ("a", " ", 7)
