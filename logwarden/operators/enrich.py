@@ -71,17 +71,16 @@ def lookup_dimension(bounds: DataFrame) -> DataFrame:
     starts the narrowest wins, then the highest ASN (null lowest), then the
     greatest organisation.
     """
-    per_start = bounds.groupBy("ip_start").agg(
-        F.max(F.struct((-F.col("ip_end")).alias("neg_end"), F.col("asn"), F.col("org"))).alias("w"),
-        F.max("ip_end").alias("max_end"),
+    # One shuffle on the /16 bucket serves every step below: both windows and the
+    # per-bucket summary are clustered by it, so Spark adds no further exchange.
+    by_bucket = bounds.withColumn("start_bucket", ip_bucket(F.col("ip_start"))).repartition("start_bucket")
+    same_start = Window.partitionBy("start_bucket", "ip_start")
+    tie_break = same_start.orderBy(F.asc("ip_end"), F.desc_nulls_last("asn"), F.desc_nulls_last("org"))
+    ranked = by_bucket.withColumns(
+        {"_rank": F.row_number().over(tie_break), "max_end": F.max("ip_end").over(same_start)}
     )
-    starts = per_start.select(
-        "ip_start",
-        (-F.col("w.neg_end")).alias("ip_end"),
-        F.col("w.asn").alias("asn"),
-        F.col("w.org").alias("org"),
-        "max_end",
-        ip_bucket(F.col("ip_start")).alias("start_bucket"),
+    starts = ranked.filter(F.col("_rank") == 1).select(
+        "ip_start", "ip_end", "asn", "org", "max_end", "start_bucket"
     )
 
     in_bucket = Window.partitionBy("start_bucket").orderBy("ip_start")
