@@ -1,4 +1,8 @@
-"""Operators on small hand-built inputs, including malformed rows, repeats and nulls."""
+"""Operators on small hand-built inputs, including malformed rows, repeats and nulls.
+
+All log lines, blocks, summary files and feed rows here are made up for the tests,
+including the deliberately broken ones.
+"""
 
 from __future__ import annotations
 
