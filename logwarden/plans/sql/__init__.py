@@ -19,6 +19,7 @@ ORACLE_QUERIES = (
     "feed_clean",
     "feed_listing_history",
     "reputation_match_report",
+    "late_arrivals",
 )
 
 
