@@ -1,8 +1,8 @@
 """DuckDB statements of selected queries, used as independent checks of the Spark plans.
 
-Each ``<name>.sql`` reads the input tables as views named after them.  A
-``{{parsed_requests}}`` placeholder stands for the shared statement of the
-typed request table (``parsed_requests.sql``).
+Each ``<name>.sql`` reads the input tables as views named after them.  Placeholders
+stand for shared statements: ``{{parsed_requests}}`` (the typed request table),
+``{{daily_ip_summary}}`` and ``{{clean_feed}}``.
 """
 
 from __future__ import annotations
@@ -20,12 +20,26 @@ ORACLE_QUERIES = (
     "feed_listing_history",
     "reputation_match_report",
     "late_arrivals",
+    "top_ip_summary",
+    "hits_per_minute",
+    "method_protocol_mix",
+    "response_time_stats",
+    "bandwidth_by_ip",
+    "new_ips_per_day",
+    "ip_url_diversity",
+    "peak_minute_per_ip",
+    "burst_minutes",
+    "daily_threat_flags",
+    "collector_duplicates",
+    "feed_duplicate_keys",
 )
 
 
 def load(name: str) -> str:
     """The full statement for ``name`` with shared fragments filled in."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    if "{{daily_ip_summary}}" in text:
+        text = text.replace("{{daily_ip_summary}}", (_HERE / "daily_ip_summary.sql").read_text(encoding="utf-8"))
     if "{{parsed_requests}}" in text:
         text = text.replace("{{parsed_requests}}", (_HERE / "parsed_requests.sql").read_text(encoding="utf-8"))
     if "{{clean_feed}}" in text:
