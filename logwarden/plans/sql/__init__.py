@@ -32,12 +32,16 @@ ORACLE_QUERIES = (
     "daily_threat_flags",
     "collector_duplicates",
     "feed_duplicate_keys",
+    "asn_block_bounds",
+    "asn_lookup",
 )
 
 
 def load(name: str) -> str:
     """The full statement for ``name`` with shared fragments filled in."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    if "{{asn_block_bounds}}" in text:
+        text = text.replace("{{asn_block_bounds}}", (_HERE / "asn_block_bounds.sql").read_text(encoding="utf-8"))
     if "{{daily_ip_summary}}" in text:
         text = text.replace("{{daily_ip_summary}}", (_HERE / "daily_ip_summary.sql").read_text(encoding="utf-8"))
     if "{{parsed_requests}}" in text:
