@@ -1,8 +1,8 @@
 """DuckDB statements of selected queries, used as independent checks of the Spark plans.
 
 Each ``<name>.sql`` reads the input tables as views named after them.  Placeholders
-stand for shared statements: ``{{parsed_requests}}`` (the typed request table),
-``{{daily_ip_summary}}`` and ``{{clean_feed}}``.
+such as ``{{parsed_requests}}`` stand for the shared statements listed in
+``FRAGMENTS``.
 """
 
 from __future__ import annotations
@@ -34,20 +34,33 @@ ORACLE_QUERIES = (
     "feed_duplicate_keys",
     "asn_block_bounds",
     "asn_lookup",
+    "enriched_requests",
+    "domestic_split_stats",
+    "traffic_by_asn",
 )
 
 
+FRAGMENTS = {
+    "parsed_requests": "parsed_requests",
+    "clean_feed": "feed_clean",
+    "daily_ip_summary": "daily_ip_summary",
+    "asn_block_bounds": "asn_block_bounds",
+    "asn_lookup": "asn_lookup",
+    "enriched_requests": "enriched_requests",
+}
+
+
 def load(name: str) -> str:
-    """The full statement for ``name`` with shared fragments filled in."""
+    """The full statement for ``name`` with shared fragments filled in (fragments may nest)."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    if "{{asn_block_bounds}}" in text:
-        text = text.replace("{{asn_block_bounds}}", (_HERE / "asn_block_bounds.sql").read_text(encoding="utf-8"))
-    if "{{daily_ip_summary}}" in text:
-        text = text.replace("{{daily_ip_summary}}", (_HERE / "daily_ip_summary.sql").read_text(encoding="utf-8"))
-    if "{{parsed_requests}}" in text:
-        text = text.replace("{{parsed_requests}}", (_HERE / "parsed_requests.sql").read_text(encoding="utf-8"))
-    if "{{clean_feed}}" in text:
-        text = text.replace("{{clean_feed}}", (_HERE / "feed_clean.sql").read_text(encoding="utf-8"))
+    while "{{" in text:
+        before = text
+        for key, file in FRAGMENTS.items():
+            marker = "{{" + key + "}}"
+            if marker in text:
+                text = text.replace(marker, (_HERE / f"{file}.sql").read_text(encoding="utf-8"))
+        if text == before:
+            raise ValueError(f"unknown placeholder in {name}.sql")
     return text
 
 
