@@ -16,7 +16,9 @@ packed as often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import gc
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -33,38 +35,58 @@ CAPACITY = 4096
 SLACK = 16
 END_TOKEN = 2
 LANES = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 _ID_BYTES = 4
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, per_sequence int, lane int"
 )
 
 
-@lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    """Encodes a text to its token ids as little-endian unsigned 32-bit numbers.
+class _WordIds(dict):
+    """Token ids of each word, as little-endian unsigned 32-bit numbers.
 
-    No token of this vocabulary spans white space, so words between blanks and line ends
-    are encoded once and remembered, up to ``CACHED_WORDS`` in each worker.
+    No token of this vocabulary spans white space or joins letters to the marks after them,
+    and case is dropped.  So the letters of a word and the marks at its end are encoded apart,
+    once each, and remembered; after ``CACHED_WORDS`` words a worker starts anew.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, bytes] = {"": b""}
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({word for word in words if word not in known})
-        if not new:
-            return b"".join(map(known.__getitem__, words))
-        encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: array("I", found.ids).tobytes() for word, found in zip(new, encoded)}
-        if len(known) < CACHED_WORDS:
-            known.update(fresh)
-            return b"".join(map(known.__getitem__, words))
-        return b"".join([fresh[word] if word in fresh else known[word] for word in words])
-
-    return encode
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha() and letters != word:
+            ids = self[letters] + self[word[len(letters) :]]
+        elif letters.isalpha() and letters.isascii():
+            ids = self._ids(self.tokenize(letters)) if letters.islower() else self[letters.lower()]
+        elif letters.isalpha() and (plain := self.normalize(letters)) != letters:
+            ids = self[plain]
+        elif "<|" in word:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            ids = b"".join([self._ids(self.tokenize(run)) for run, _ in self.split(self.normalize(word))])
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _ids(tokens: list) -> bytes:
+        return array("I", [token.id for token in tokens]).tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
+    """Encodes a text to its token ids, 4 bytes each; one word cache serves all tasks of a worker."""
+    ids_of = _WordIds(tokenizer_file).__getitem__
+    # Token objects come and go by the million; at its usual pace the collector would scan the cache all the time.
+    gc.set_threshold(200_000, 50, 50)
+    return lambda text: b"".join(map(ids_of, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=8)
