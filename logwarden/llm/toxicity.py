@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def distinct_words(text: str | None) -> set[str]:
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        features = [sorted({f for w in distinct_words(text) for f in word_features(w)}) for text in batch["text"]]
+        found = [{f for w in distinct_words(text) for f in word_features(w)} for text in batch["text"]]
+        features = [np.fromiter(f, dtype=np.uint32, count=len(f)).view(np.int32) for f in found]
         yield pd.DataFrame({"grade": batch["grade"], "features": features})
 
 
@@ -85,10 +87,23 @@ def _select(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> tuple[
     odds = np.log((inside + 0.5) / (n1 + 1)) - np.log((outside + 0.5) / (n0 + 1))
     share = (inside + outside) / (n1 + n0)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
-    strength = np.abs(inside / n1 - outside / n0) / spread * (inside + outside >= 3)
+    strength = np.abs(inside / n1 - outside / n0) / spread 
     return np.argsort(-strength, kind="stable")[:SELECTED], odds
 
 
+def _common_features(found: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and number of every feature that at least three texts have, and those features' hashes."""
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), found.value_lengths().to_numpy())
+    every = found.flatten().to_numpy().view(np.uint32)
+    in_order = np.sort(every)
+    common = np.unique(in_order[2:][in_order[2:] == in_order[:-2]])
+    if not len(common):
+        return rows[:0], common, rows[:0]
+    number = np.minimum(np.searchsorted(common, every), len(common) - 1)
+    keep = common[number] == every
+    return rows[keep], common, number[keep]
+
+
 def grade_binary(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Grades 0, 1 and 2 from a yes-or-no label, by how many typical toxic features a text has."""
     chosen, odds = _select(rows, features, toxic)
@@ -99,9 +114,10 @@ def grade_binary(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> n
 
 
 def fit_ordinal(
-    x: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.05, penalty: float = 1e-5
+    x: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.05, penalty: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by gradient descent (Adam) on the cumulative logistic loss."""
+    penalty /= len(x)
     levels = int(grades.max())
     above = (grades[:, None] > np.arange(levels)[None, :]).astype(np.float32)
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
@@ -132,24 +148,22 @@ def fit_severity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Severity
     found = (
         sample.select(F.col("grade").cast("int").alias("grade"), "text")
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-        .mapInPandas(_hashed, "grade int, features array<bigint>")
-        .toPandas()
+        .mapInPandas(_hashed, "grade int, features array<int>")
+        .toArrow()
     )
-    if found.empty or found["grade"].nunique() < 2:
+    grades = found["grade"].to_numpy()
+    if len(np.unique(grades)) < 2:
         return SeverityModel()
-    counts = found["features"].map(len).to_numpy()
-    if not counts.any():
+    rows, hashes, features = _common_features(found["features"].combine_chunks())
+    if not len(features):
         return SeverityModel()
-    rows = np.repeat(np.arange(len(found)), counts)
-    hashes, features = np.unique(np.concatenate(list(found["features"])).astype(np.int64), return_inverse=True)
-    grades = found["grade"].to_numpy()
     if grades.max() == 1:
         grades = grade_binary(rows, features, grades > 0)
     chosen, _ = _select(rows, features, grades > 0)
     column = np.full(len(hashes), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[features] >= 0
-    x = np.zeros((len(found), len(chosen)), dtype=np.float32)
+    x = np.zeros((len(grades), len(chosen)), dtype=np.float32)
     x[rows[used], column[features[used]]] = 1
     weights, thresholds = fit_ordinal(x, grades)
     return SeverityModel({int(f): float(w) for f, w in zip(hashes[chosen], weights)}, [float(t) for t in thresholds])
@@ -172,10 +186,11 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") ->
     return docs.filter(severity_of(model, F.col(text_col)) < REJECT_SEVERITY)
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents: doc_id, text and grade, taken from the ``toxic`` label."""
-    grades = labels.select("doc_id", F.col("toxic").alias("grade"))
-    return docs.select("doc_id", "text").join(grades, "doc_id")
+def graded_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """doc_id, text and grade of at most ``max_rows`` labelled documents, graded by the ``toxic`` label."""
+    grades = labels.select("doc_id", F.col("toxic").alias("grade")).filter(F.col("grade").isNotNull())
+    grades = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(grades), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
