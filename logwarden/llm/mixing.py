@@ -92,11 +92,11 @@ def fit_domains(known: DataFrame, domains: list[str], max_rows: int = TRAINING_R
 
     sample = known.filter(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = sample.select("domain", "text").repartition(known.sparkSession.sparkContext.defaultParallelism)
-    rows = sample.mapInPandas(featurise, "domain string, x array<float>").toPandas()
-    if rows.empty:
+    rows = sample.mapInPandas(featurise, "domain string, x array<float>").toArrow()
+    if not len(rows):
         return DomainModel(domains)
-    x = np.array(rows["x"].tolist(), dtype=np.float32)
-    truth = (rows["domain"].to_numpy()[:, None] == np.array(domains, dtype=object)[None, :]).astype(np.float32)
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
+    truth = (rows["domain"].to_pandas().to_numpy()[:, None] == np.array(domains, dtype=object)[None, :]).astype(np.float32)
     weights = np.zeros((BUCKETS, len(domains)), dtype=np.float32)
     speed = np.zeros_like(weights)
     for _ in range(300):
@@ -190,10 +190,11 @@ def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return docs.filter(lot < rate_of(mixture, F.col("text")))
 
 
-def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of known language: the documents that annotators labelled."""
+def labelled_languages(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Texts of known language: at most ``max_rows`` of the documents that annotators labelled."""
+    known = labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    return rows.join(labels.select("doc_id"), "doc_id", "left_semi")
+    return rows.join(F.broadcast(known), "doc_id", "left_semi")
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
