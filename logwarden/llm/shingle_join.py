@@ -36,7 +36,7 @@ TREES = 13
 DEPTH = 5
 RECALL = 0.9999
 BLOCK = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
@@ -44,7 +44,7 @@ _FRAME_BYTES = 16 << 20
 
 
 class _WordHashes(dict):
-    """64-bit hash of each word; the first ``CACHED_WORDS`` words of a worker are remembered."""
+    """64-bit hash of each word; the first ``CACHED_WORDS`` words of a task are remembered."""
 
     def __missing__(self, word: str) -> int:
         value = xxhash.xxh64_intdigest(word)
@@ -53,19 +53,16 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
-def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
+def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes (64 bits) of the runs of ``words`` neighbouring words."""
     split = (text or "").lower().split()
     if not split:
         return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, split), dtype=np.uint64, count=len(split))
+    singles = np.fromiter(map(hashes.__getitem__, split), dtype=np.uint64, count=len(split))
     n = max(1, len(split) - words + 1)
     runs = np.zeros(n, dtype=np.uint64)
     for i in range(min(words, len(split))):
-        runs = (runs ^ hashes[i : i + n]) * _MIX
+        runs = (runs ^ singles[i : i + n]) * _MIX
         runs ^= runs >> np.uint64(29)
     return np.unique(runs)
 
@@ -88,10 +85,11 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: in
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = _WordHashes()
     for batch in batches:
         digests, tries = [], []
         for text in batch["text"]:
-            found = shingles(text)
+            found = shingles(text, hashes)
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             tries.append(signature(found).tobytes())
         yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "tries": tries})
@@ -100,10 +98,10 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per text, shared prefix and pair of blocks, with the shingles to verify."""
     columns = ["part", "doc_id", "copies", "block", "other", "tree", "tries", "found"]
-    rows, size = [], 0
+    rows, size, hashes = [], 0, _WordHashes()
     for batch in batches:
         for doc_id, copies, prefixes, text in zip(*(batch[c] for c in ("doc_id", "copies", "prefixes", "text"))):
-            found = shingles(text)
+            found = shingles(text, hashes)
             tries, packed = signature(found).tobytes(), np.unique(found.astype("<u4")).tobytes()
             for prefix in prefixes:
                 blocks = -(-prefix["texts"] // BLOCK)
