@@ -47,10 +47,14 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.sha2(fold_ascii(F.col(text_col)), 256).alias("text_sha256"))
 
 
-_IS_HOT = F.col("hot_size").isNotNull()
-_HOT_COPY = _IS_HOT & ~F.col("doc_id").eqNullSafe(F.col("hot_keep_id"))
-_BY_DIGEST = Window.partitionBy("text_sha256")
-_NEWEST_FIRST = _BY_DIGEST.orderBy(F.col("doc_id").desc_nulls_last())
+def _settled() -> Column:
+    """Whether a row is a copy of a frequent text and another row stays for it."""
+    return F.col("hot_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("hot_keep_id"))
+
+
+def _place() -> Column:
+    """The row's place among the rows of its text, largest id first."""
+    return F.row_number().over(Window.partitionBy("text_sha256").orderBy(F.col("doc_id").desc_nulls_last()))
 
 
 def group_copies(
@@ -62,18 +66,19 @@ def group_copies(
     """
     digests = cut_lineage(_digests(docs, id_col, text_col))
     marked = digests.join(F.broadcast(_frequent_groups(digests, support)), "text_sha256", "left")
-    settled = marked.filter(_HOT_COPY).select(
+    by_digest = Window.partitionBy("text_sha256")
+    settled = marked.filter(_settled()).select(
         "doc_id",
         F.col("hot_keep_id").alias("keep_id"),
         F.col("hot_size").alias("group_size"),
         F.lit(False).alias("kept"),
         "text_sha256",
     )
-    shuffled = marked.filter(~_HOT_COPY).select(
+    shuffled = marked.filter(~_settled()).select(
         "doc_id",
-        F.coalesce("hot_keep_id", F.max("doc_id").over(_BY_DIGEST)).alias("keep_id"),
-        F.coalesce("hot_size", F.count("*").over(_BY_DIGEST)).alias("group_size"),
-        (F.row_number().over(_NEWEST_FIRST) == 1).alias("kept"),
+        F.coalesce("hot_keep_id", F.max("doc_id").over(by_digest)).alias("keep_id"),
+        F.coalesce("hot_size", F.count("*").over(by_digest)).alias("group_size"),
+        (_place() == 1).alias("kept"),
         "text_sha256",
     )
     return settled.unionByName(shuffled)
@@ -91,8 +96,8 @@ def drop_copies(
     )
     return (
         rows.join(F.broadcast(hot), "text_sha256", "left")
-        .filter(~_HOT_COPY)
-        .withColumn("place", F.row_number().over(_NEWEST_FIRST))
+        .filter(~_settled())
+        .withColumn("place", _place())
         .filter(F.col("place") == 1)
         .select("row.*")
     )

@@ -7,8 +7,8 @@ total odds in which no element is kept below a dropped one.
 
 The model is trained on pages that name their main part themselves (``article`` or ``main``),
 at most ``TRAINING_PAGES`` of them, those with the smallest hash of their id.  Each is read
-three times: as it is; with that name hidden, so that the trees also learn from density; and
-with page furniture moved into the main part, so that they learn to drop it there.
+four times: as it is; with that name hidden, so that the trees also learn from density; and both
+again with named page furniture among the main text, so that they learn to drop it there.
 
 Defined results: a null or empty page, or one without main text, gives the empty text;
 unclosed and cut-off markup is closed at the end of the page; repeated rows give equal texts;
@@ -209,13 +209,19 @@ def main_elements(page: Page) -> np.ndarray:
 
 
 def training_variants(source: str) -> list[str]:
-    """A page as it is, with its main part's name hidden, and with furniture moved into its main part."""
+    """A page as it is, with its main part's name hidden, and with furniture put into its main part.
+
+    That furniture holds prose of the page itself, so only its name tells it from main text.
+    """
     hidden = re.sub(r"<(/?)(?:article|main)\b", rf"<\1div {MAIN_MARK}", source)
     hidden = hidden.replace(f"</div {MAIN_MARK}", "</div")
-    furniture = re.search(r"<(nav|footer|aside)\b.*?</\1>", source, re.S)
+    prose = re.findall(r"<p\b[^>]*>([^<]+)", source)
     name = sorted(FURNITURE)[len(source) % len(FURNITURE)]
-    moved = f'<div class="{name}"><p>{furniture.group(0) if furniture else name}</p></div>'
-    return [source, hidden, re.sub(r"(<(?:article|main)\b[^>]*>|</(?:article|main)>)", lambda m: moved + m[0] if m[0][1] == "/" else m[0] + moved, source)]
+    box = f'<div class="{name}"><p>{prose[len(source) % len(prose)] if prose else name}</p></div>'
+    mixed = []
+    for page in (source, hidden):
+        mixed.append(re.sub(r"</p>|</h1>", lambda end: end[0] + box, page, count=2))
+    return [source, hidden, *mixed]
 
 
 @dataclass
