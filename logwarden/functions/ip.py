@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # One decimal octet 0-255 written without leading zeros.
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
 _HEX = "[0-9A-Fa-f]{1,4}"
-_IPV6_FULL = rf"^({_HEX}:){{7}}{_HEX}$"
-_IPV6_COMPRESSED = rf"^(({_HEX}:){{0,6}}{_HEX})?::(({_HEX}:){{0,6}}{_HEX})?$"
+_IPV6_FULL = rf"^({_HEX}:){{7}}{_HEX}\z"
+_IPV6_COMPRESSED = rf"^(({_HEX}:){{0,6}}{_HEX})?::(({_HEX}:){{0,6}}{_HEX})?\z"
 
 ALL_ONES = 4294967295
 BUCKET_BITS = 16
@@ -93,7 +93,7 @@ def with_network_bounds(df: DataFrame, network: str = "network", prefix: str = "
     numeric = suffix.try_cast("bigint")
     prefix_len = (
         F.when(suffix.isNull(), F.lit(32))
-        .when(suffix.rlike("^[0-9]+$"), F.when(numeric <= 32, numeric.cast("int")))
+        .when(suffix.rlike(r"^[0-9]+\z"), F.when(numeric <= 32, numeric.cast("int")))
         .otherwise(F.try_element_at(mask_map, suffix))
     )
     typed = pieces.withColumns(

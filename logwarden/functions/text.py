@@ -50,7 +50,7 @@ def csv_fields(line: Column) -> Column:
     front of the line so that every field match starts with a consumed comma and
     empty fields are never skipped.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'), 1)
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

@@ -1,71 +1,37 @@
-"""Sketch-based estimates: distinct counts (HyperLogLog++), quantiles (Greenwald-Khanna) and heavy hitters.
-
-Each estimate is a native Spark aggregate whose per-group state is a fixed-size
-sketch merged across tasks, so the cost per group does not grow with its rows.
-The relative standard deviations are chosen so that the stated error bounds
-hold with a wide margin (several standard deviations) for large groups; small
-groups, where one hash collision is already a large relative error, are
-recounted exactly from their few distinct values.
+"""Sketch-based estimates: distinct counts (theta sketches), quantiles (Greenwald-Khanna) and heavy hitters.
+
+Each estimate is a native Spark aggregate whose per-group state is a sketch of bounded size,
+merged across tasks, so the cost per group does not grow with its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation per estimate; 1% needs 16k registers per group.
-RSD_ASN_IPS = 0.01
-RSD_URLS_PER_IP = 0.01
-RSD_DAILY_IPS = 0.005
+# Base-2 logarithm of the most hashes a theta sketch keeps: 2^14 keep the error near 1%, 2^16 near 0.5%.
+ENTRIES_LOG2 = 14
+DAILY_ENTRIES_LOG2 = 16
 
 # Greenwald-Khanna accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1000
 
-# Below this estimated size a group is recounted exactly: a sketch can merge two values
-# that collide, and in a group of a few values one lost value is already a large error.
-EXACT_BELOW = 1000
-
 
-def distinct_estimate(
-    df: DataFrame, keys, item: str, rsd: float, name: str, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per ``keys``: distinct ``item`` values, sketched for large groups and exact for small ones.
+def distinct_estimate(item: str, entries_log2: int = ENTRIES_LOG2) -> Column:
+    """Aggregate estimating the distinct values of ``item``.
 
-    Every group gets a HyperLogLog++ estimate (fixed memory per group).  Groups
-    estimated below ``exact_below`` are recounted from their distinct (keys,
-    item) pairs, at most about ``exact_below`` pairs each, so the estimate is
-    exact exactly where a sketch's relative error could be large.  Null keys form
-    their own group.
+    A theta sketch holds the hashes themselves until it is full, so it stays small and
+    exact for small groups and is merged across tasks.
     """
-    keys = list(keys)
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = sketch.filter(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = c if cond is None else cond & c
-    small_rows = df.join(small, cond, "left_semi")
-    exact = (
-        small_rows.select(*keys, item)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(item).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    )
-    cond_e = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_e_{k}"))
-        cond_e = c if cond_e is None else cond_e & c
-    joined = sketch.join(exact, cond_e, "left")
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return joined.select(*keys, value.cast("double").alias(name))
+    sketch = F.theta_sketch_agg(F.col(item), entries_log2)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
-def approx_distinct_ips_by_asn(enriched: DataFrame, rsd: float = RSD_ASN_IPS) -> DataFrame:
+def approx_distinct_ips_by_asn(enriched: DataFrame) -> DataFrame:
     """Per (asn, org): exact request count and estimated distinct client addresses."""
-    counts = enriched.groupBy("asn", "org").agg(F.count(F.lit(1)).alias("requests"))
-    est = distinct_estimate(enriched, ["asn", "org"], "ip", rsd, "est_ips")
-    return _join_null_safe(counts, est, ["asn", "org"]).select("asn", "org", "requests", "est_ips")
+    return enriched.groupBy("asn", "org").agg(
+        F.count(F.lit(1)).alias("requests"), distinct_estimate("ip").alias("est_ips")
+    )
 
 
 def approx_response_time_quantiles(
@@ -104,33 +70,18 @@ def heavy_hitter_ips(requests: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_urls_by_ip(requests: DataFrame, rsd: float = RSD_URLS_PER_IP) -> DataFrame:
+def approx_distinct_urls_by_ip(requests: DataFrame) -> DataFrame:
     """Per client: exact hits and estimated distinct URLs."""
-    hits = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
-    est = distinct_estimate(requests, ["ip"], "url", rsd, "est_urls")
-    return hits.join(est, "ip").select("ip", "hits", "est_urls")
+    return requests.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"), distinct_estimate("url").alias("est_urls"))
 
 
-def approx_daily_distinct_ips(requests: DataFrame, rsd: float = RSD_DAILY_IPS) -> DataFrame:
+def approx_daily_distinct_ips(requests: DataFrame) -> DataFrame:
     """Estimated distinct clients per source (scope ``source``) and per Seoul day (scope ``day``)."""
-    by_source = requests.select(F.col("source").alias("name"), "ip")
-    by_day = requests.select(F.date_format(F.to_date("ts"), "yyyy-MM-dd").alias("name"), "ip")
-    per_source = by_source.groupBy("name").agg(F.count(F.lit(1)).alias("requests")).join(
-        distinct_estimate(by_source, ["name"], "ip", rsd, "est_ips"), "name"
-    )
-    per_day = by_day.groupBy("name").agg(F.count(F.lit(1)).alias("requests")).join(
-        distinct_estimate(by_day, ["name"], "ip", rsd, "est_ips"), "name"
-    )
-    return per_source.select(F.lit("source").alias("scope"), "*").unionByName(
-        per_day.select(F.lit("day").alias("scope"), "*")
-    )
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    names = {"source": F.col("source"), "day": F.date_format(F.to_date("ts"), "yyyy-MM-dd")}
+    both = None
+    for scope, name in names.items():
+        found = requests.groupBy(F.lit(scope).alias("scope"), name.alias("name")).agg(
+            F.count(F.lit(1)).alias("requests"), distinct_estimate("ip", DAILY_ENTRIES_LOG2).alias("est_ips")
+        )
+        both = found if both is None else both.unionByName(found)
+    return both

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.numeric import decimal_or_null, ratio, round2, truncated_or_zero
@@ -157,6 +157,17 @@ def rejected_weeks(lines: DataFrame) -> DataFrame:
     return files.filter(F.col("in_scope") & F.col("rejected")).select("week").distinct()
 
 
+def _duration_sum(minutes: Column) -> Column:
+    """Sum of durations, 0 when all are null.
+
+    Summed as decimals, so that the total does not depend on the order of rows; durations too
+    large for that are summed as doubles.
+    """
+    exact = minutes.try_cast("decimal(38,18)")
+    fits = F.count(exact) == F.count(minutes)
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(minutes), F.lit(0.0))
+
+
 def weekly_rollup(daily: DataFrame, by: Sequence[str] = ("week",), dur_mode: str = "sum") -> DataFrame:
     """Per ``by`` keys and ``ip``: summed counts, first/last sighting, active days, duration and rates.
 
@@ -174,8 +185,7 @@ def weekly_rollup(daily: DataFrame, by: Sequence[str] = ("week",), dur_mode: str
         F.min("first_seen").alias("first_seen_week"),
         F.max("last_seen").alias("last_seen_week"),
         F.count_distinct("file_date").alias("days_active"),
-        # Summed as decimals so the total does not depend on row order or partitioning.
-        F.coalesce(F.sum(F.col("dur_min").cast("decimal(38,18)")).cast("double"), F.lit(0.0)).alias("_dur_sum"),
+        _duration_sum(F.col("dur_min")).alias("_dur_sum"),
     )
     if dur_mode == "sum":
         dur = F.col("_dur_sum")
@@ -323,6 +333,8 @@ def summary_files_scan(lines: DataFrame, pattern: str = "*.csv") -> DataFrame:
     """For every week folder ``ip_summary/<week>``, the files a flat and a recursive scan select."""
     files = lines.select("file_name").distinct()
     name_re = glob_to_regex(pattern)
+    if files.filter(base_name(F.col("file_name")).rlike(name_re)).isEmpty():
+        raise FileNotFoundError(f"no summary file matches {pattern}")
     week = F.regexp_extract(F.col("file_name"), WEEK_FOLDER_PATTERN, 1)
     rest = F.regexp_extract(F.col("file_name"), r"^ip_summary/[^/]+/(.*)$", 1)
     candidates = files.withColumns({"week": week, "_rest": rest}).filter(

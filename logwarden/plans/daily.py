@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.rules import DOMESTIC_KEYWORDS, is_domestic
 from logwarden.functions.timefmt import DEFAULT_TZ
 from logwarden.operators import enrich, parse, summarize
-from logwarden.session import run_folder
+from logwarden.session import cut_lineage, run_folder
 from logwarden.sources import sinks, tables
 
 
@@ -207,24 +207,13 @@ def run_daily_report(
         run_root,
         partition_by=("source",),
     )
-    summary = summarize.ip_summary(before, ("source",))
+    summary = cut_lineage(summarize.ip_summary(before, ("source",)))
     sinks.write_daily_summary(summary, summary_root, week)
-    stored = (
-        spark.read.option("header", True)
-        .schema(
-            "IP string, hits bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, cnt_4xx bigint, "
-            "cnt_5xx bigint, pct_4xx double, pct_5xx double, dur_min double, rpm double, week string, source string"
-        )
-        .option("timestampNTZFormat", sinks.WALL_CLOCK_FORMAT)
-        .csv(summary_root)
-        .filter(F.col("week") == week)
-        .withColumnRenamed("IP", "ip")
-    )
     per_minute = summarize.hits_per_minute(before, ("source",))
     sinks.write_tables(
         {
-            "ip_summary_top30": summarize.top_ip_summary(stored, top_summary, ("source",)),
-            "per_min_top50": summarize.top_ip_minutes(per_minute, stored, top_minutes, ("source",))
+            "ip_summary_top30": summarize.top_ip_summary(summary, top_summary, ("source",)),
+            "per_min_top50": summarize.top_ip_minutes(per_minute, summary, top_minutes, ("source",))
             .repartition("source")
             .sortWithinPartitions("source", "ip", "minute"),
         },

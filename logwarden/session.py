@@ -42,18 +42,3 @@ def cut_lineage(df):
     path = f"{shared_root(df.sparkSession)}/logwarden/cuts/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread_if_narrow(df):
-    """Spreads ``df`` over all cores when its scan yields fewer partitions than there are cores.
-
-    Large inputs already arrive in many partitions and are left as read; only a
-    small input (such as one file with a few row groups) pays for a round-robin
-    shuffle, so that CPU-heavy parsing uses the whole cluster.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
