@@ -294,7 +294,7 @@ def fit_extractor(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees:
 
 
 def extract_text(pages: DataFrame, model: Trees) -> DataFrame:
-    """page_id, url, text and n_chars of every page; blocks are joined by a line end."""
+    """page_id, url, text and n_chars of every page; blocks are joined by an empty line."""
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -308,7 +308,7 @@ def extract_text(pages: DataFrame, model: Trees) -> DataFrame:
             texts = []
             for page, own in zip(read, odds):
                 keep = decode(page, own)
-                texts.append("\n".join(text for element, text, _ in page.runs if keep[element]))
+                texts.append("\n\n".join(text for element, text, _ in page.runs if keep[element]))
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(text) for text in texts])
 
     kind = pages.schema["page_id"].dataType.simpleString()
