@@ -100,6 +100,11 @@ def iso_week_label(day: Column) -> Column:
     return F.format_string("%dW%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
 
 
+def log_name_date(name: Column) -> Column:
+    """The ``yyyyMMdd`` date in a log file name such as ``web_20250106_access2``; null without one."""
+    return date_from_digits(F.regexp_extract(name, "(?<![0-9])[0-9]{8}(?![0-9])", 0))
+
+
 def date_from_digits(name: Column) -> Column:
     """Joins all digits of a name and reads the last eight as ``yyyyMMdd``; null if not a date."""
     digits = F.regexp_replace(name, "[^0-9]", "")

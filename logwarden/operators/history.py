@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.timefmt import date_from_digits
+from logwarden.functions.timefmt import log_name_date
 
 HISTORY_SCHEMA = "ip string, first_seen timestamp_ntz, last_seen timestamp_ntz, hits bigint, sources bigint"
 DAYS_SCHEMA = "ip string, day date"
@@ -88,7 +88,7 @@ def merge_daily_summaries(spark: SparkSession, root: str, summary: DataFrame) ->
         F.sum("hits").cast("bigint").alias("hits"),
         F.sum("sources").cast("bigint").alias("sources"),
     )
-    new_days = fresh.select("ip", date_from_digits(F.col("source")).alias("day")).filter(F.col("day").isNotNull())
+    new_days = fresh.select("ip", log_name_date(F.col("source")).alias("day")).filter(F.col("day").isNotNull())
     all_days = days.unionByName(new_days).distinct()
     new_ledger = ledger.unionByName(fresh.select("source").distinct()).distinct()
     target = _version_path(root, version + 1)

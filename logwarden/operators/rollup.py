@@ -256,6 +256,7 @@ def _non_empty_ordinals(lines: DataFrame, chunk: int = 100_000) -> DataFrame:
     counted = tagged.withColumn("_empty_upto", F.sum("_empty").over(in_chunk)).join(before, ["file_name", "_chunk"])
     return counted.filter(F.col("_empty") == 0).select(
         "file_name",
+        "line_no",
         "line",
         (F.col("line_no") - F.col("_empty_upto") - F.col("_empty_before_chunk")).alias("ordinal"),
     )
@@ -273,6 +274,7 @@ def summary_duplicate_files(lines: DataFrame) -> DataFrame:
     ordinals = _non_empty_ordinals(in_scope)
     prints = ordinals.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.sum(F.xxhash64(F.col("ordinal"), F.col("line")).cast("decimal(38,0)")).alias("h1"),
         F.sum(F.hash(F.col("line"), F.col("ordinal")).cast("decimal(38,0)")).alias("h2"),
     )
@@ -282,7 +284,7 @@ def summary_duplicate_files(lines: DataFrame) -> DataFrame:
         "file_name",
         "copy_of",
         F.regexp_extract(F.col("file_name"), WEEK_FOLDER_PATTERN, 1).alias("week"),
-        (F.col("n_lines") - 1).cast("bigint").alias("data_lines"),
+        "data_lines",
     )
 
 

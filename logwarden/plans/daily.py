@@ -49,8 +49,10 @@ def parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of lines giving no request, with reason ``no_match`` or ``bad_time``."""
-    return parse.rejected_log_lines(tables.access_lines(spark, tables_dir))
+    """Stores the lines giving no request, with reason ``no_match`` or ``bad_time``, in a new quarantine table."""
+    rejected = parse.rejected_log_lines(tables.access_lines(spark, tables_dir))
+    paths = sinks.write_tables({"quarantine": rejected}, run_folder(spark, "rejected_log_lines"))
+    return sinks.read_table(spark, paths["quarantine"])
 
 
 def enriched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.timefmt import date_from_digits, iso_week_label
+from logwarden.functions.timefmt import iso_week_label, log_name_date
 from logwarden.operators import history, summarize
 from logwarden.plans import daily
 from logwarden.session import cut_lineage, run_folder
@@ -20,7 +20,7 @@ def ip_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "ip_history_upsert") + "/history"
     summary = summarize.ip_summary(daily.requests(spark, tables_dir, daily.SUMMARY_INPUT), ("source",)).withColumn(
-        "_week", F.coalesce(iso_week_label(date_from_digits(F.col("source"))), F.lit(""))
+        "_week", F.coalesce(iso_week_label(log_name_date(F.col("source"))), F.lit(""))
     )
     summary = cut_lineage(summary)
     weeks = sorted(r["_week"] for r in summary.select("_week").distinct().collect())

@@ -9,8 +9,8 @@ overwrites its own folder, and the checkpoint makes a restarted run continue
 after the last committed batch, so nothing is lost or counted twice.
 
 No watermark is used: the results must not depend on arrival order, so state
-is never evicted early.  A state store backed by RocksDB
-(``spark.sql.streaming.stateStore.providerClass``) keeps large key sets on disk.
+is never evicted early.  It is kept on disk by RocksDB unless the session names
+another store in ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from logwarden.operators import parse
 from logwarden.sources.tables import ACCESS_LINES_SCHEMA
 
 DEFAULT_MAX_DELAY_HOURS = 48
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALERT_THRESHOLD = 60
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -42,12 +44,21 @@ def read_line_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 def run_until_caught_up(stream: DataFrame, writer: BatchWriter, checkpoint: str) -> None:
     """Processes everything available now, then stops; a later call resumes from the checkpoint."""
-    query = (
-        stream.writeStream.foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    settings = stream.sparkSession.conf
+    unset = settings.get(STATE_STORE_KEY, None) is None
+    if unset:
+        settings.set(STATE_STORE_KEY, DISK_STATE_STORE)
+    try:
+        # A query copies the settings when it starts.
+        query = (
+            stream.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if unset:
+            settings.unset(STATE_STORE_KEY)
     query.awaitTermination()
 
 

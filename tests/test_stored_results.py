@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.ip import is_ipv4, with_network_bounds
 from logwarden.functions.text import csv_fields
+from logwarden.functions.timefmt import log_name_date
 from logwarden.operators import approx, reputation, rollup
 from logwarden.plans import daily
 from logwarden.plans.reputation import run_reputation_report
+from logwarden.plans.weekly import run_weekly_report
 from logwarden.sources import files, sinks
 
 SUMMARY = (
@@ -99,3 +101,42 @@ def test_estimates_are_exact_while_small_and_close_when_large(spark):
     )
     found = {r.ip: r.est_urls for r in approx.approx_distinct_urls_by_ip(rows.union(rows)).collect()}
     assert found["few"] == 50 and found["many"] == pytest.approx(59950, rel=0.03)
+
+
+def test_weekly_job_reports_rejected_and_copied_files(spark, scratch_dir):
+    header, row = "IP,hits,first_seen,last_seen", "198.51.100.7,3,2025-01-01 23:59:00,2025-01-02 00:01:00"
+    contents = {
+        "2025W01/ip_summary_a_20250101_access.csv": [header, row],
+        "2025W01/ip_summary_a_20250101_access_v2.csv": [header, row],
+        "2025W02/ip_summary_a_20250106_access.csv": ["IP,hits,first_seen", row],
+    }
+    rows = [(f"ip_summary/{name}", n, line) for name, text in contents.items() for n, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert [(r.week, r.hits_week) for r in run_weekly_report(lines, f"{scratch_dir}/w").collect()] == [("2025W01", 6)]
+    rejected = spark.read.parquet(f"{scratch_dir}/w_checks/rejected_files").collect()
+    assert [(r.week, r.missing) for r in rejected] == [("2025W02", "last_seen")]
+    copied = spark.read.parquet(f"{scratch_dir}/w_checks/copied_files").collect()
+    assert [(r.file_name[-6:], r.data_lines) for r in copied] == [("v2.csv", 1)]
+    with pytest.raises(FileNotFoundError):
+        run_weekly_report(lines.limit(0), f"{scratch_dir}/none")
+
+
+def test_date_of_log_names(spark):
+    names = ["web_20250106_access", "web_20250106_access2", "web7_20250106_access", "web_20250230_access", "web", None]
+    table = spark.createDataFrame([(n,) for n in names], "name string")
+    day = datetime.date(2025, 1, 6)
+    assert [r[0] for r in table.select(log_name_date(F.col("name"))).collect()] == [day, day, day, None, None, None]
+
+
+def test_match_counts_with_missing_addresses(spark):
+    feed = spark.createDataFrame(
+        [("1_a.xlsx", "198.51.100.1", "50"), ("1_a.xlsx", None, "60"), ("2_b.xlsx", None, "70")],
+        "export_file string, ipAddress string, abuseConfidenceScore string",
+    )
+    traffic = spark.createDataFrame([("198.51.100.1", 5), (None, 2), ("198.51.100.2", 1)], "ip string, hits bigint")
+    absent = [F.lit(None).alias(c) for c in ("first_seen", "last_seen", "pct_4xx", "pct_5xx", "rpm")]
+    found = reputation.match_stats(reputation.feed_clean(feed), traffic.select("ip", "hits", *absent)).collect()
+    names = ["abuse_rows", "all_rows", "matched_rows", "left_only_rows", "right_only_rows"]
+    counts = {(r.export, r.metric): r.value for r in found}
+    assert [counts["1", n] for n in names] == [2, 3, 1, 1, 2]
+    assert [counts["2", n] for n in names] == [1, 3, 0, 1, 3]
