@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import enrich, parse, reputation, rollup, summarize
 
-T = "[04/Oct/2025:00:00:13 +0900]"
+# The last second of the first minute of a month, which is still the month before in UTC.
+T = "[01/Mar/2025:00:00:59 +0900]"
 
 
 def lines_df(spark, values, source="host_20251004_access"):
@@ -31,9 +32,9 @@ def test_parse_edge_cases(spark):
         f'192.0.2.1 {T} "get / HTTP/1.1" 200 5',
         f'192.0.2.1 {T} "GET / HTTP/1.1" 2000 5',
         "",
-        '192.0.2.1 [03/Oct/2025:15:00:13 +0000] "GET / HTTP/1.1" 200 5 17',
-        '192.0.2.1 [31/Feb/2025:00:00:13 +0900] "GET / HTTP/1.1" 200 5',
-        '192.0.2.1 [04/Oct/2025:00:00:13] "GET / HTTP/1.1" 200 5',
+        '192.0.2.1 [28/Feb/2025:15:00:59 +0000] "GET / HTTP/1.1" 200 5 17',
+        '192.0.2.1 [29/Feb/2025:12:00:00 +0900] "GET / HTTP/1.1" 200 5',
+        '192.0.2.1 [01/Mar/2025:00:00:59] "GET / HTTP/1.1" 200 5',
         f'192.0.2.1 {T} "GET /x�y HTTP/1.1" 200 5',
     ]
     lines = lines_df(spark, values)
@@ -43,7 +44,7 @@ def test_parse_edge_cases(spark):
     assert (rows[2]["bytes"], rows[2]["response_ms"]) == (0, 0)
     assert (rows[3]["ip"], rows[3]["response_ms"]) == ("-", None)
     assert (rows[4]["url"], rows[4]["protocol"]) == ("/a", "b HTTP/1.1")
-    assert rows[9]["ts"] == dt.datetime(2025, 10, 4, 0, 0, 13) and rows[9]["response_ms"] == 17
+    assert rows[9]["ts"] == dt.datetime(2025, 3, 1, 0, 0, 59) and rows[9]["response_ms"] == 17
     assert rows[12]["url"] == "/xy"
     stats = parse.parse_stats(lines).first()
     assert (stats["total_lines"], stats["parsed"], stats["skipped"], stats["valid"]) == (12, 8, 4, 6)
