@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.sampling import smallest_hashes
 from logwarden.sources.tables import read_table
 
 TRAINING_PAGES = 400
@@ -286,7 +287,7 @@ def decode(page: Page, odds: np.ndarray) -> np.ndarray:
 def fit_extractor(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees:
     """Trains the trees on ``pages`` (page_id, html) that name their main part."""
     named = pages.filter(F.col("html").rlike(r"<(article|main)\b")).select("page_id", "html")
-    sources = named.orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages).toPandas()["html"]
+    sources = smallest_hashes(named, "page_id", max_pages).toPandas()["html"]
     read = [parse(variant) for source in sources for variant in training_variants(source)]
     if not read:
         return Trees(1.0, [(np.zeros(7, int), np.full(7, 0.5), np.repeat([0.0, -9.0], 4))])

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.sampling import smallest_hashes
 from logwarden.session import cut_lineage
 from logwarden.sources.tables import read_table
 
@@ -192,7 +193,7 @@ def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def labelled_languages(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """Texts of known language: at most ``max_rows`` of the documents that annotators labelled."""
-    known = labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    known = smallest_hashes(labels.select("doc_id"), "doc_id", max_rows)
     rows = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     return rows.join(F.broadcast(known), "doc_id", "left_semi")
 

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.sampling import smallest_hashes
 from logwarden.session import cut_lineage
 from logwarden.sources.tables import read_table
 
@@ -141,7 +142,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _sample(features: DataFrame, rows: int) -> np.ndarray:
-    found = features.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("features").toPandas()["features"]
+    found = smallest_hashes(features, "doc_id", rows).select("features").toPandas()["features"]
     return np.array(found.tolist(), dtype=float)
 
 

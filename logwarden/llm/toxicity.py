@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.sampling import smallest_hashes
 from logwarden.sources.tables import read_table
 
 TRAINING_ROWS = 8_000
@@ -189,7 +190,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") ->
 def graded_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """doc_id, text and grade of at most ``max_rows`` labelled documents, graded by the ``toxic`` label."""
     grades = labels.select("doc_id", F.col("toxic").alias("grade")).filter(F.col("grade").isNotNull())
-    grades = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    grades = smallest_hashes(grades, "doc_id", max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(grades), "doc_id")
 
 

@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from logwarden.llm import exact_dedup, mixing, packing, quality, sharding, shingle_join, toxicity
+from logwarden.llm import exact_dedup, mixing, packing, quality, sampling, sharding, shingle_join, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, keep_id string, row string"
 
@@ -180,3 +180,10 @@ def test_empty_tables(docs):
     assert shingle_join.join_similar(none).count() == 0
     assert toxicity.drop_toxic(none, toxicity.SeverityModel()).count() == 0
     assert mixing.fit_mixture(none, none.withColumnRenamed("lang", "domain"), {"en": 1.0})[1].count() == 0
+
+
+def test_sample_holds_the_smallest_hashes(spark):
+    table = spark.range(20000).withColumnRenamed("id", "doc_id")
+    in_order = [r.doc_id for r in table.selectExpr("doc_id", "xxhash64(doc_id) AS h").orderBy("h").collect()]
+    for rows in (300, 15000, 30000):
+        assert [r.doc_id for r in sampling.smallest_hashes(table, "doc_id", rows).collect()] == in_order[:rows]
