@@ -30,9 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn at the rates that bring the languages to their target weights."""
+    """All documents, those of scarce languages repeated until the languages reach their target weights."""
     known = mixing.labelled_languages(docs, read_table(spark, sf_dir, "labels"))
-    mixture, _ = mixing.fit_mixture(docs, known, mixing.LANGUAGE_WEIGHTS)
+    mixture, _ = mixing.fit_mixture(docs, known, mixing.LANGUAGE_WEIGHTS, max_rate=float("inf"))
     return mixing.draw(docs, mixture)
 
 

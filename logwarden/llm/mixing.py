@@ -4,7 +4,8 @@ A text may belong to several domains in part.  A softmax classifier over pairs o
 neighbouring bytes, trained on texts of known domain, gives each document a share in
 every domain.  Each document then gets a rate, how often it is to be read: the rates
 minimise the squared distance between the expected tokens per domain and the targets,
-by projected gradient steps that keep every rate between 0 and ``max_rate``.
+by projected gradient steps that keep every rate between 0 and ``max_rate``.  Without a
+bound, texts of scarce domains are read several times and no text is left out.
 
 A step needs only the tokens reached so far, one number per domain, and a rate follows
 from a document's own shares and the steps taken.  So each step is one aggregation over
@@ -14,8 +15,8 @@ Training uses at most ``TRAINING_ROWS`` texts, those with the smallest hash of t
 A token is a word between white space.
 
 Defined results: a null or empty text has no tokens and equal shares; repeated rows get
-equal rates; targets of domains that no text belongs to stay unmet; without a text of
-known domain all shares are equal.
+equal rates; targets of domains that hardly any text belongs to stay unmet and change no
+rate; without a text of known domain all shares are equal and all rates one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ TRAINING_ROWS = 8_000
 BUCKETS = 1024
 TOLERANCE = 1e-4
 MAX_STEPS = 40
+#: A domain has a supply if the texts mostly in it hold at least this part of the tokens wanted of it.
+LEAST_SUPPLY = 0.02
 #: Wanted share of all tokens by language.
 LANGUAGE_WEIGHTS = {"de": 0.17, "en": 0.56, "es": 0.10, "fr": 0.17}
 
@@ -60,7 +63,7 @@ class DomainModel:
         if self.weights is None or not len(texts):
             return np.full((len(texts), len(self.domains)), 1 / len(self.domains))
         x = np.stack([byte_pairs(text) for text in texts])
-        return _softmax(x @ self.weights)
+        return _softmax((x @ self.weights).astype(float))
 
 
 @dataclass
@@ -121,24 +124,25 @@ def _domain_shares(docs: DataFrame, model: DomainModel, id_col: str, text_col: s
     return rows.mapInPandas(classify, f"doc_id {kind}, tokens bigint, shares array<double>")
 
 
-def _reached(shares: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarray]:
-    """Expected tokens per domain at the present rates, and the tokens that each pair of domains has in common."""
+def _reached(shares: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens per domain: expected at the present rates, in common with each domain, and in texts mostly of the domain."""
     d = len(mixture.model.domains)
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reached, common = np.zeros(d), np.zeros((d, d))
+        reached, common, clear = np.zeros(d), np.zeros((d, d)), np.zeros(d)
         for batch in batches:
             p = np.array(batch["shares"].tolist(), dtype=float).reshape(-1, d)
             tokens = batch["tokens"].to_numpy(dtype=float)
             reached += (mixture.rates(p) * tokens) @ p
             common += (p * tokens[:, None]).T @ p
-        yield pd.DataFrame({"at": range(d + d * d), "value": np.concatenate([reached, common.ravel()])})
+            clear += tokens @ (p > 0.5)
+        yield pd.DataFrame({"at": range(d * (d + 2)), "value": np.concatenate([reached, clear, common.ravel()])})
 
     sums = shares.select("tokens", "shares").mapInPandas(totals, "at int, value double").groupBy("at").sum("value")
-    values = np.zeros(d + d * d)
+    values = np.zeros(d * (d + 2))
     for row in sums.collect():
         values[row[0]] = row[1]
-    return values[:d], values[d:].reshape(d, d)
+    return values[:d], values[2 * d :].reshape(d, d), values[d : 2 * d]
 
 
 def fit_rates(
@@ -146,23 +150,32 @@ def fit_rates(
 ) -> Mixture:
     """Fits the rates for target ``weights``.
 
-    ``total`` is the number of tokens wanted; left out, it is the largest that the scarcest
-    domain allows at ``max_rate``.
+    ``total`` is the number of tokens wanted of the domains that have a supply; left out, it is
+    the smallest at which every text is read at least once, or what the scarcest of these
+    domains allows at ``max_rate``, if that is less.
     """
     mixture = Mixture(model, max_rate)
     wanted = np.array([weights[domain] for domain in model.domains])
     wanted = wanted / wanted.sum()
-    reached, common = _reached(shares, mixture)
-    if total is None:
-        supply = common.sum(1) * max_rate
-        total = float(min(supply[wanted > 0] / wanted[wanted > 0]))
+    reached, common, clear = _reached(shares, mixture)
+    supply = common.sum(1)
+    met = (clear > 0) & (clear >= LEAST_SUPPLY * wanted * supply.sum())
+    if not wanted[met].sum():
+        return mixture
+    wanted = wanted[met] / wanted[met].sum()
     # Distances are weighted by the inverse of the tokens in common, which makes a step of length one safe.
-    weigh = np.linalg.pinv(common)
+    weigh = np.linalg.pinv(common[np.ix_(met, met)])
+    if total is None:
+        once, more = weigh @ supply[met], weigh @ wanted
+        some = wanted > 0
+        total = float(min([max(once[more > 0] / more[more > 0]), *(supply[met][some] * max_rate / wanted[some])]))
     for _ in range(MAX_STEPS):
-        if np.abs(reached - total * wanted).max() <= TOLERANCE * total:
+        if np.abs(reached[met] - total * wanted).max() <= TOLERANCE * total:
             break
-        mixture.steps.append(weigh @ (reached - total * wanted))
-        reached, _ = _reached(shares, mixture)
+        step = np.zeros(len(met))
+        step[met] = weigh @ (reached[met] - total * wanted)
+        mixture.steps.append(step)
+        reached = _reached(shares, mixture)[0]
     return mixture
 
 
@@ -179,16 +192,24 @@ def rate_of(mixture: Mixture, text: Column) -> Column:
 def fit_mixture(
     docs: DataFrame, known: DataFrame, weights: dict[str, float], max_rate: float = 1.0
 ) -> tuple[Mixture, DataFrame]:
-    """The fitted mixture of ``docs`` and the stored shares of every document."""
+    """The fitted mixture of ``docs`` and the stored shares of every document.
+
+    At a ``max_rate`` of one no text is repeated, so targets are met by leaving texts out.
+    """
     model = fit_domains(known, sorted(weights))
     shares = cut_lineage(_domain_shares(docs, model, "doc_id", "text"))
     return fit_rates(shares, model, weights, max_rate), shares
 
 
 def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Draws each document with its rate (at most 1) as its chance; the draw depends on id and text alone."""
+    """Each document as often as its rate says, a part of a reading being the chance of one more.
+
+    The draw depends on id and text alone.
+    """
     lot = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
-    return docs.filter(lot < rate_of(mixture, F.col("text")))
+    readings = F.ceil(rate_of(mixture, F.col("text")) - lot).cast("int")
+    rows = docs.withColumn("_readings", readings).filter(F.col("_readings") > 0)
+    return rows.withColumn("_readings", F.explode(F.array_repeat(F.lit(0), F.col("_readings")))).drop("_readings")
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -202,7 +223,7 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens, language shares and rate of every document for ``LANGUAGE_WEIGHTS``."""
     docs = read_table(spark, tables_dir, "documents")
     known = labelled_languages(docs, read_table(spark, tables_dir, "labels"))
-    mixture, shares = fit_mixture(docs, known, LANGUAGE_WEIGHTS)
+    mixture, shares = fit_mixture(docs, known, LANGUAGE_WEIGHTS, max_rate=np.inf)
 
     @F.pandas_udf("double")
     def rate(rows: pd.Series) -> pd.Series:

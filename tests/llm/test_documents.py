@@ -172,6 +172,22 @@ def test_rates_meet_the_targets(spark):
     assert rates.min() >= 0 and rates.max() <= 1
 
 
+@pytest.mark.parametrize("spanish", [0, 12])
+def test_scarce_languages_leave_no_text_out(spark, spanish):
+    letters = {"en": "the and with that", "de": "der und nicht schön", "es": "los niños qué muy"}
+    languages = ["es"] * spanish + ["en", "en", "de"] * 396
+    rows = [(i, " ".join(random.choices(letters[d].split(), k=50)), d) for i, d in enumerate(languages)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, domain string")
+    mixture, _ = mixing.fit_mixture(table, table, {"en": 0.6, "de": 0.3, "es": 0.1}, max_rate=np.inf)
+    drawn = mixing.draw(table, mixture)
+    assert drawn.columns == table.columns
+    found = drawn.toPandas()
+    assert set(found["doc_id"]) == set(range(len(rows)))
+    shares = found["domain"].value_counts(normalize=True)
+    assert shares["en"] / shares["de"] == pytest.approx(2, rel=0.05)
+    assert shares.get("es", 0) == pytest.approx(0.1 if spanish else 0, abs=0.01)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.group_copies(none).count() == 0
