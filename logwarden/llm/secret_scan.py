@@ -1,10 +1,12 @@
 """Finds secrets in texts and sorts out false alarms with a random forest.
 
-Any run of at least ``MIN_LENGTH`` letters, digits and the signs of usual encodings that holds
-a digit is a candidate.  Its length, the make-up of its characters, the changes between
-letters and digits, the part of it that dictionary words cover, the path of its document and
-the words next to it are the features; a random forest trained on labelled findings scores
-them.  Everything runs as DataFrame expressions and Spark's own forest.
+Candidates are all values that are quoted or assigned after a word such as "password", whatever
+their length and signs, and elsewhere any run of at least ``MIN_LENGTH`` letters, digits and the
+signs of usual encodings that holds a digit or begins like a known kind of key.  Its length,
+the make-up of its characters, the changes between letters and digits, the part of it that
+dictionary words cover, the path of its document and the words next to it are the features; a
+random forest trained on labelled findings scores them.  Everything runs as DataFrame
+expressions and Spark's own forest.
 
 Training uses at most ``TRAINING_ROWS`` labelled findings, those with the smallest hash.
 
@@ -24,9 +26,6 @@ from pyspark.sql import functions as F
 MIN_LENGTH = 12
 TRAINING_ROWS = 20_000
 NEAR_BEFORE, NEAR_AFTER = 48, 24
-_RUN = "A-Za-z0-9+/_\\-"
-CANDIDATE = f"(?<![{_RUN}])(?=[A-Za-z+/_\\-]*+[0-9])[{_RUN}]{{{MIN_LENGTH},}}+={{0,2}}"
-
 #: Dictionary words and word parts of names, versions and placeholders.
 DICTIONARY = (
     "access account action address admin application array backup build cache change class client cloud commit config "
@@ -38,12 +37,30 @@ DICTIONARY = (
     "status step storage string summary system table target task template test text ticket time title token total type "
     "update upload user value version view week window year"
 ).split()
-#: Words beside a value that speak for a secret.
-_SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private"
 #: Words beside a value that speak for a harmless identifier.
 _HARMLESS_WORDS = "commit|revision|sha-?\\d*|md5|checksum|digest|etag|uuid|guid|order|invoice|isbn|phone|card|build|version"
 _PLACEHOLDER_WORDS = "example|sample|dummy|placeholder|changeme|your|fake|redacted|xxx"
 _TEST_PATHS = "test|spec|fixture|example|sample|mock|docs?/"
+#: Words beside a value that speak for a secret.
+_SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private"
+_KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-|eyJ|AIza"
+
+_RUN = "A-Za-z0-9+/_\\-"
+_QUOTE = "[\"'`]"
+#: A name that holds a secret word, to its end; it may be quoted or an index itself.
+_NAME = f"(?i:{_SECRET_WORDS})[\\w.\\-]{{0,24}}+{_QUOTE}?\\]?"
+#: What stands before a quoted and before a bare value.
+_BEFORE_QUOTED = f"{_NAME}[^\"'`\\n]{{0,16}}(?<!\\w\\w){_QUOTE}"
+_BEFORE_BARE = f"{_NAME}\\s{{0,8}}[:=>]{{1,3}}\\s{{0,8}}(?:(?i:bearer|basic|token)\\s{{1,8}})?(?=[^\\s\"'`])"
+_QUOTED = "(?:(?<=\").+?(?=(?<!\\\\)\")|(?<=').+?(?=(?<!\\\\)')|(?<=`).+?(?=(?<!\\\\)`))"
+_BARE = f"(?:[^\\s\"'`<]|<(?!/)){{1,512}}?(?=[,;)\\]}}]{{0,4}}(?:[\\s\"'`]|</|\\z))"
+_ASSIGNED_NAME = f"[\\w\\-]{{0,40}}?{_NAME}\\s{{0,8}}(?::|=(?!=))\\s{{0,8}}{_QUOTE}?[^\\s\"'`]"
+_ALONE = (
+    f"(?<![{_RUN}])(?=[A-Za-z+/_\\-]*+[0-9]|{_KEY_PREFIXES})(?=[{_RUN}]{{{MIN_LENGTH}}})(?!{_ASSIGNED_NAME})"
+    f"[{_RUN}]{{{MIN_LENGTH},}}+={{0,2}}"
+)
+#: A candidate together with the name that it belongs to, if there is one.
+CANDIDATE = f"{_BEFORE_QUOTED}{_QUOTED}|{_BEFORE_BARE}{_BARE}|{_ALONE}"
 
 
 def _share(value: Column, pattern: str) -> Column:
@@ -61,20 +78,28 @@ def features() -> dict[str, Column]:
         "upper": _share(value, "[A-Z]"),
         "hex": _share(value, "[0-9a-fA-F]"),
         "separators": _share(value, "[-_/+]"),
+        "signs": _share(value, "[^\\w\\s/+.-]"),
+        "spaces": _share(value, "\\s"),
+        "code": value.rlike("^[A-Za-z_]\\w*(\\.[A-Za-z_]\\w*)*[(\\[]|^[A-Za-z_]+\\.[A-Za-z_.]+$|^[$%<{]").cast("int"),
         "changes": F.regexp_count(value, F.lit(changes)) / F.length(value),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.length(value),
         "dictionary": _share(F.lower(value), "|".join(DICTIONARY)),
         "uuid": value.rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-").cast("int"),
-        "key_prefix": value.rlike("^(AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-|eyJ|AIza)").cast("int"),
+        "key_prefix": value.rlike(f"^({_KEY_PREFIXES})").cast("int"),
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("int"),
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("int"),
-        "secret_words": before.rlike(f"({_SECRET_WORDS})\\W*$").cast("int"),
+        "secret_words": before.rlike(f"({_SECRET_WORDS})[\\w.-]*\\W*$").cast("int"),
         "harmless_words": before.rlike(f"\\b({_HARMLESS_WORDS})\\W*$").cast("int"),
         "placeholder": F.concat(before, F.lit(" "), F.lower(value)).rlike(_PLACEHOLDER_WORDS).cast("int"),
         "test_path": F.coalesce(F.lower("path").rlike(_TEST_PATHS), F.lit(False)).cast("int"),
     }
 
 
+def _value(match: Column) -> Column:
+    """A match of ``CANDIDATE`` without the name before it."""
+    return F.regexp_replace(match, f"^(?:{_BEFORE_QUOTED}|{_BEFORE_BARE})(?=.)", "")
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "path") -> DataFrame:
     """One row per candidate: doc_id, path, nth (from 0), before, value and after."""
     pattern = F.lit(CANDIDATE)
@@ -97,9 +122,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         F.slice("between", 1, F.size("values")).alias("before"),
                         F.slice("between", 2, F.size("values")).alias("after"),
                     ),
-                    lambda value, near: F.struct(
-                        value.alias("value"),
-                        F.right(near["before"], F.lit(NEAR_BEFORE)).alias("before"),
+                    lambda match, near: F.struct(
+                        _value(match).alias("value"),
+                        F.right(
+                            F.concat(near["before"], F.left(match, F.length(match) - F.length(_value(match)))),
+                            F.lit(NEAR_BEFORE),
+                        ).alias("before"),
                         F.left(near["after"], F.lit(NEAR_AFTER)).alias("after"),
                     ),
                 )
