@@ -7,8 +7,10 @@ total odds in which no element is kept below a dropped one.
 
 The model is trained on pages that name their main part themselves (``article`` or ``main``),
 at most ``TRAINING_PAGES`` of them, those with the smallest hash of their id.  Each is read
-four times: as it is; with that name hidden, so that the trees also learn from density; and both
-again with named page furniture among the main text, so that they learn to drop it there.
+six times: as it is; with that name hidden, so that the trees also learn from density; both again
+with named page furniture among the main text, so that they learn to drop it there; and with the
+name hidden and everything, or the main part alone, in a wrapper that furniture words describe
+("with-sidebar"), so that they learn to keep what such a wrapper holds.
 
 Defined results: a null or empty page, or one without main text, gives the empty text;
 unclosed and cut-off markup is closed at the end of the page; repeated rows give equal texts;
@@ -61,6 +63,8 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 _WORDS = re.compile(r"[a-z]+")
 _STOPS = re.compile(r"[.,;:!?]")
 MAIN_MARK = "data-main-part"
+#: Elements that never hold a page's main part, even if they hold an article.
+_ASIDE = frozenset("aside footer nav".split())
 
 
 @dataclass
@@ -71,7 +75,8 @@ class Page:
     words: list[frozenset] = field(default_factory=list)
     parents: list[int] = field(default_factory=list)
     depths: list[int] = field(default_factory=list)
-    marked: list[bool] = field(default_factory=list)
+    #: "article" or "main" for elements that are named or marked so, else empty.
+    marked: list[str] = field(default_factory=list)
     #: (element, text, length of it inside links); a new entry begins a new block.
     runs: list[tuple[int, str, int]] = field(default_factory=list)
 
@@ -83,7 +88,8 @@ class Page:
         self.words.append(frozenset(words))
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1 if parent >= 0 else 0)
-        self.marked.append(MAIN_MARK in attributes or name in ("article", "main"))
+        mark = attributes.partition(f"{MAIN_MARK}=")[2]
+        self.marked.append(name if name in ("article", "main") else mark.partition(" ")[0])
         return len(self.names) - 1
 
 
@@ -151,6 +157,30 @@ def parse(source: str | None) -> Page:
     return page
 
 
+def furniture_elements(page: Page, marked: list[str]) -> np.ndarray:
+    """Which elements are furniture by their words.
+
+    The body is none, and neither is the longest article or main element or what holds it: there,
+    such words tell what else is on the page.
+    """
+    named = np.array([len(words & FURNITURE) > 0 for words in page.words])
+    named &= np.array([name not in ("html", "body") for name in page.names])
+    found, text = named.copy(), np.zeros(len(named))
+    if not any(marked) or not named.any():
+        return found
+    for element, run, _ in page.runs:
+        text[element] += len(run)
+    for i in range(len(text) - 1, 0, -1):
+        text[page.parents[i]] += text[i]
+    for part in ("article", "main"):
+        parts = [i for i, mark in enumerate(marked) if mark == part and (not named[i] or 2 * text[i] >= text[0])]
+        at = max(parts, key=text.__getitem__, default=0)
+        while at > 0:
+            found[at] &= page.names[at] in _ASIDE
+            at = page.parents[at]
+    return found
+
+
 def element_features(page: Page) -> np.ndarray:
     """One row per block element."""
     n = len(page.names)
@@ -168,7 +198,9 @@ def element_features(page: Page) -> np.ndarray:
         children[parent] += 1
         child_text[parent] += text[i]
     parents = np.maximum(0, np.array(page.parents))
-    furniture = np.array([len(words & FURNITURE) > 0 for words in page.words], dtype=float)
+    named = [name if name in ("article", "main") else "" for name in page.names]
+    # From 1 for furniture with all text of the page, which may be a wrapper, to 2 for furniture without text.
+    furniture = furniture_elements(page, named) * (2 - text / max(1.0, text[0]))
     content = np.array([len(words & CONTENT) > 0 and name != "body" for words, name in zip(page.words, page.names)], float)
     above_furniture, above_content = np.zeros(n), np.zeros(n)
     for i in range(1, n):
@@ -199,10 +231,10 @@ def element_features(page: Page) -> np.ndarray:
 def main_elements(page: Page) -> np.ndarray:
     """Which elements lie in the part a page names as its main one, or hold it; furniture in it does not count."""
     inside = np.zeros(len(page.names), dtype=bool)
-    dropped = np.zeros(len(page.names), dtype=bool)
+    furniture, dropped = furniture_elements(page, page.marked), np.zeros(len(page.names), dtype=bool)
     for i, parent in enumerate(page.parents):
-        dropped[i] = (parent >= 0 and dropped[parent]) or bool(page.words[i] & FURNITURE)
-        inside[i] = not dropped[i] and (page.marked[i] or (parent >= 0 and inside[parent]))
+        dropped[i] = (parent >= 0 and dropped[parent]) or furniture[i]
+        inside[i] = not dropped[i] and (page.marked[i] != "" or (parent >= 0 and inside[parent]))
     holds = inside.copy()
     for i in range(len(holds) - 1, 0, -1):
         holds[page.parents[i]] |= holds[i]
@@ -210,19 +242,26 @@ def main_elements(page: Page) -> np.ndarray:
 
 
 def training_variants(source: str) -> list[str]:
-    """A page as it is, with its main part's name hidden, and with furniture put into its main part.
+    """A page as it is, with its main part's name hidden, with furniture put into its main part, and in wrappers.
 
-    That furniture holds prose of the page itself, so only its name tells it from main text.
+    That furniture holds prose of the page itself, so only its name tells it from main text.  The
+    wrappers bear names of furniture as well.
     """
-    hidden = re.sub(r"<(/?)(?:article|main)\b", rf"<\1div {MAIN_MARK}", source)
-    hidden = hidden.replace(f"</div {MAIN_MARK}", "</div")
     prose = re.findall(r"<p\b[^>]*>([^<]+)", source)
     name = sorted(FURNITURE)[len(source) % len(FURNITURE)]
     box = f'<div class="{name}"><p>{prose[len(source) % len(prose)] if prose else name}</p></div>'
-    mixed = []
-    for page in (source, hidden):
-        mixed.append(re.sub(r"</p>|</h1>", lambda end: end[0] + box, page, count=2))
-    return [source, hidden, *mixed]
+    hidden = _hide_main(source)
+    mixed = [re.sub(r"</p>|</h1>", lambda end: end[0] + box, page, count=2) for page in (source, hidden)]
+    wrapper = f'<div class="with-{name}">'
+    around_page = re.sub(r"<body\b[^>]*>", lambda body: body[0] + wrapper, hidden, count=1)
+    around_main = re.sub(r"<(?:article|main)\b", lambda start: wrapper + start[0], mixed[0])
+    around_main = re.sub(r"</(?:article|main)\s*>", lambda end: end[0] + "</div>", around_main)
+    return [source, hidden, *mixed, around_page, _hide_main(around_main)]
+
+
+def _hide_main(source: str) -> str:
+    """A page whose article and main elements are plain ones with a mark."""
+    return re.sub(r"</(?:article|main)\b", "</div", re.sub(r"<(article|main)\b", rf"<div {MAIN_MARK}=\1 ", source))
 
 
 @dataclass
