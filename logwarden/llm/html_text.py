@@ -13,7 +13,8 @@ name hidden and everything, or the main part alone, in a wrapper that furniture
 ("with-sidebar"), so that they learn to keep what such a wrapper holds.
 
 Defined results: a null or empty page, or one without main text, gives the empty text;
-unclosed and cut-off markup is closed at the end of the page; repeated rows give equal texts;
+unclosed and cut-off markup is closed at the end of the page, but elements without text of the
+page (a button, say) at the next block or where the block around them ends; repeated rows give equal texts;
 without a page that names its main part every element is judged by its words alone.
 """
 
@@ -45,8 +46,12 @@ FURNITURE = frozenset(
 #: Words that name the main text.
 CONTENT = frozenset("article articlebody body content entry main post story text".split())
 #: Elements whose content is never text of the page.
-_HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title canvas".split())
+_HIDDEN = frozenset("script style noscript template svg iframe object select textarea button title canvas".split())
 _RAW = frozenset("script style textarea title".split())
+#: Hidden elements that can hold others of their name.
+_NESTING = frozenset("object svg template".split())
+#: Elements that stand in hidden ones only.
+_INNER = frozenset("circle defs g line optgroup option param path polygon rect text tspan use".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var wbr br".split()
@@ -97,9 +102,13 @@ def parse(source: str | None) -> Page:
     """Reads a page into its block elements; inline markup belongs to the block around it."""
     source, page = source or "", Page()
     stack = [("", page.open("", "", -1))]
-    hidden = links = 0
+    links = 0
+    #: Open elements from the outermost hidden one on; without an end tag it ends at the next block.
+    hidden: list[str] = []
+    endless: set[str] = set()
     parts: list[str] = []
     linked = at = 0
+    loose = False
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -114,6 +123,14 @@ def parse(source: str | None) -> Page:
             parts.append(text)
             linked += len(text) if links else 0
 
+    def has_end(name: str) -> bool:
+        if name in endless:
+            return False
+        tag = re.compile(rf"<(/{'' if name in _NESTING else '?'}){name}\b", re.I).search(source, at)
+        if tag is None:
+            endless.add(name)
+        return tag is not None and tag[1] == "/"
+
     while found := _MARKUP.search(source, at):
         take(source[at : found.start()])
         at = found.end()
@@ -127,19 +144,27 @@ def parse(source: str | None) -> Page:
             elif name == "a":
                 links = 0 if closing else 1
             continue
-        if name in _HIDDEN:
-            if closing:
-                hidden = max(0, hidden - 1)
+        if name == "head":
+            # All that can stand in a head is hidden by itself, so the head may end anywhere.
+            continue
+        if name in _HIDDEN and not closing:
+            if name in _RAW:
+                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
+                at = end.end() if end else len(source)
             elif not attributes.endswith("/"):
-                if name in _RAW:
-                    end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
-                    at = end.end() if end else len(source)
-                else:
-                    hidden += 1
+                loose = loose if hidden else not has_end(name)
+                hidden.append(name)
+            continue
+        if hidden and closing and name in hidden:
+            del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+            continue
+        if name in _HIDDEN:
             continue
-        if name == "body":
-            hidden = 0
+        if hidden and ((loose and name not in _INNER) or name == "body" or (closing and any(name == block for block, _ in stack))):
+            hidden.clear()
         if hidden:
+            if not closing and name not in _EMPTY and not attributes.endswith("/"):
+                hidden.append(name)
             continue
         end_block()
         if closing:
