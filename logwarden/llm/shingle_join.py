@@ -1,15 +1,15 @@
-"""Joins texts whose sets of word shingles are similar (Jaccard), through an LSH forest.
+"""Joins texts whose sets of word shingles are similar (Jaccard), through LSH banding.
 
-Every text gets min-wise signatures, cut into ``trees`` tries of ``depth`` levels.  Texts
-that share a prefix in a trie are candidates.  Matching starts at the full depth, and the
-prefix is shortened until a pair exactly at the threshold shares one in some trie with at
-least the target ``recall``; more similar pairs are found more surely.  Candidates are then
-verified on their shingle sets.
+Every text gets min-wise signatures, cut into ``TREES`` bands.  Texts that share a band are
+candidates.  A band has the most hashes, ``DEPTH`` at most, at which a pair exactly at the
+threshold shares one with at least the target ``recall``; more similar pairs are found more
+surely.  This length follows from threshold and recall alone, so only that many hashes are
+made.  Candidates are then verified on their shingle sets.
 
 Texts with equal shingle sets count as one text with several copies and are never paired.
-Texts under a common prefix are dealt into blocks, and each task verifies one pair of
+Texts with a common band are dealt into blocks, and each task verifies one pair of
 blocks and returns a row per text, not per pair: its links and the smallest id linked to
-it.  A pair is counted only in the first trie where it matches.
+it.  A pair is counted only in the first band where it matches.
 
 Defined results: words are lower-cased and split at white space; a text of fewer than five
 words is one shingle; null and empty texts are equal to each other and to nothing else; rows
@@ -39,7 +39,7 @@ BLOCK = 256
 CACHED_WORDS = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
-_SEEDS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(11).integers(1, 2**63, (TREES, DEPTH), dtype=np.uint64) | np.uint64(1)
 _FRAME_BYTES = 16 << 20
 
 
@@ -67,42 +67,43 @@ def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.nd
     return np.unique(runs)
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """Min-wise hashes, ``DEPTH`` for each of ``TREES`` tries."""
-    lowest = np.full(len(_SEEDS), 2**32 - 1, dtype=np.uint64)
+def signature(found: np.ndarray, length: int) -> np.ndarray:
+    """Min-wise hashes, ``length`` for each of ``TREES`` bands."""
+    seeds = _SEEDS[:, :length].ravel()
+    lowest = np.full(len(seeds), 2**32 - 1, dtype=np.uint64)
     for start in range(0, len(found), 4096):
-        part = (found[start : start + 4096, None] * _SEEDS) >> _SHIFT
+        part = (found[start : start + 4096, None] * seeds) >> _SHIFT
         lowest = np.minimum(lowest, part.min(0))
     return lowest.astype("<u4")
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest prefix at which a pair at ``threshold`` is found with probability ``recall``."""
+    """The longest band at which a pair at ``threshold`` is found with probability ``recall``."""
     length = depth
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
     return length
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     hashes = _WordHashes()
     for batch in batches:
         digests, tries = [], []
         for text in batch["text"]:
             found = shingles(text, hashes)
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            tries.append(signature(found).tobytes())
+            tries.append(signature(found, length).tobytes())
         yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "tries": tries})
 
 
-def _spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _spread(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """One row per text, shared prefix and pair of blocks, with the shingles to verify."""
     columns = ["part", "doc_id", "copies", "block", "other", "tree", "tries", "found"]
     rows, size, hashes = [], 0, _WordHashes()
     for batch in batches:
         for doc_id, copies, prefixes, text in zip(*(batch[c] for c in ("doc_id", "copies", "prefixes", "text"))):
             found = shingles(text, hashes)
-            tries, packed = signature(found).tobytes(), np.unique(found.astype("<u4")).tobytes()
+            tries, packed = signature(found, length).tobytes(), np.unique(found.astype("<u4")).tobytes()
             for prefix in prefixes:
                 blocks = -(-prefix["texts"] // BLOCK)
                 own = xxhash.xxh64_intdigest(str(doc_id)) % blocks
@@ -143,7 +144,7 @@ def _links(group: pd.DataFrame, length: int, threshold: float) -> pd.DataFrame |
     group = group.drop_duplicates("doc_id")
     if len(group) < 2:
         return None
-    tries = np.frombuffer(b"".join(group["tries"]), dtype="<u4").reshape(len(group), TREES, DEPTH)[:, :, :length]
+    tries = np.frombuffer(b"".join(group["tries"]), dtype="<u4").reshape(len(group), TREES, length)
     tree = int(group["tree"].iloc[0])
     ids, copies = group["doc_id"].to_numpy(), group["copies"].to_numpy()
     block = group["block"].to_numpy()
@@ -228,7 +229,7 @@ def join_similar(
     """
     length = prefix_length(threshold, recall)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = cut_lineage(rows.mapInPandas(_sketch, "doc_id bigint, digest binary, tries binary"))
+    sketches = cut_lineage(rows.mapInPandas(lambda batches: _sketch(batches, length), "doc_id bigint, digest binary, tries binary"))
     known = sketches.filter(F.col("doc_id").isNotNull())
     texts = known.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.first("tries").alias("tries")
@@ -237,7 +238,7 @@ def join_similar(
         *[
             F.struct(
                 F.lit(tree).alias("tree"),
-                F.xxhash64(F.lit(tree), F.substring("tries", tree * DEPTH * 4 + 1, length * 4)).alias("prefix"),
+                F.xxhash64(F.lit(tree), F.substring("tries", tree * length * 4 + 1, length * 4)).alias("prefix"),
             )
             for tree in range(TREES)
         ]
@@ -253,7 +254,7 @@ def join_similar(
         rows.join(candidates, rows["doc_id"] == candidates["text_id"])
         .select("doc_id", "copies", "prefixes", "text")
         .mapInPandas(
-            _spread,
+            lambda batches: _spread(batches, length),
             "part bigint, doc_id bigint, copies bigint, block int, other int, tree int, tries binary, found binary",
         )
     )

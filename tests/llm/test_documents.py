@@ -123,6 +123,14 @@ def test_similar_texts_match_brute_force(docs, spark):
     assert left.columns == docs.columns and left.filter("doc_id in (301, 302)").count() == 0
 
 
+def test_signatures_hold_the_compared_hashes_only():
+    found = shingle_join.shingles(" ".join(words(5, 80)), shingle_join._WordHashes())
+    length = shingle_join.prefix_length(0.8, 0.9999)
+    short = shingle_join.signature(found, length).reshape(shingle_join.TREES, length)
+    whole = shingle_join.signature(found, shingle_join.DEPTH).reshape(shingle_join.TREES, shingle_join.DEPTH)
+    assert length < shingle_join.DEPTH and (short == whole[:, :length]).all()
+
+
 def graded(spark, n: int = 900):
     rows = []
     for i in range(n):
