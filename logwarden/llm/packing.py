@@ -35,7 +35,7 @@ CAPACITY = 4096
 SLACK = 16
 END_TOKEN = 2
 LANES = 512
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 _ID_BYTES = 4
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, per_sequence int, lane int"
@@ -47,7 +47,8 @@ class _WordIds(dict):
 
     No token of this vocabulary spans white space or joins letters to the marks after them,
     and case is dropped.  So the letters of a word and the marks at its end are encoded apart,
-    once each, and remembered; after ``CACHED_WORDS`` words a worker starts anew.
+    once each, and remembered; after ``CACHED_WORDS`` words a worker starts anew.  Words that
+    lower case itself gives marks are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -62,11 +63,12 @@ class _WordIds(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         letters = word.rstrip(string.punctuation)
-        if letters.isalpha() and letters != word:
+        # Some capitals become a letter and a mark in lower case; the mark then belongs to those after it.
+        if letters != word and letters.isalpha() and (letters.isascii() or self.normalize(letters).isalpha()):
             ids = self[letters] + self[word[len(letters) :]]
-        elif letters.isalpha() and letters.isascii():
-            ids = self._ids(self.tokenize(letters)) if letters.islower() else self[letters.lower()]
-        elif letters.isalpha() and (plain := self.normalize(letters)) != letters:
+        elif word.isalpha() and word.isascii():
+            ids = self._ids(self.tokenize(word)) if word.islower() else self[word.lower()]
+        elif word.isalpha() and (plain := self.normalize(word)) != word:
             ids = self[plain]
         elif "<|" in word:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
