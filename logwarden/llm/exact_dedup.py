@@ -43,8 +43,8 @@ def _frequent_groups(digests: DataFrame, support: float) -> DataFrame:
     )
 
 
-def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc_id"), F.sha2(fold_ascii(F.col(text_col)), 256).alias("text_sha256"))
+def _digest(text_col: str) -> Column:
+    return F.sha2(fold_ascii(F.col(text_col)), 256)
 
 
 def _settled() -> Column:
@@ -64,7 +64,7 @@ def group_copies(
 
     Returns doc_id, keep_id, group_size, kept and text_sha256 (of the lower-cased text).
     """
-    digests = cut_lineage(_digests(docs, id_col, text_col))
+    digests = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("text_sha256")))
     marked = digests.join(F.broadcast(_frequent_groups(digests, support)), "text_sha256", "left")
     by_digest = Window.partitionBy("text_sha256")
     settled = marked.filter(_settled()).select(
@@ -87,20 +87,23 @@ def group_copies(
 def drop_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: float = SUPPORT
 ) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all its columns unchanged."""
-    hot = _frequent_groups(cut_lineage(_digests(docs, id_col, text_col)), support)
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(id_col).alias("doc_id"),
-        F.sha2(fold_ascii(F.col(text_col)), 256).alias("text_sha256"),
-    )
-    return (
-        rows.join(F.broadcast(hot), "text_sha256", "left")
-        .filter(~_settled())
-        .withColumn("place", _place())
-        .filter(F.col("place") == 1)
-        .select("row.*")
-    )
+    """``docs`` with one row of each group of equal texts, all its columns unchanged.
+
+    Groups are settled on ids and digests alone.  The rows that go are then taken out of ``docs``
+    where they are read, if their list is small enough for Spark to broadcast it.
+    """
+    copies = group_copies(docs, id_col, text_col, support).filter(~F.col("kept"))
+    # A repeated row goes like any other copy, but one row with its id and text stays.
+    repeats = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats")
+    going = cut_lineage(copies.select("doc_id", "text_sha256", repeats).distinct())
+    rows = docs.select(F.struct("*").alias("row"), _digest(text_col).alias("digest"))
+    same = rows["row"][id_col].eqNullSafe(going["doc_id"]) & (rows["digest"] == going["text_sha256"])
+    left = rows.join(going, same, "left_anti").select("row.*")
+    repeated = going.filter("repeats")
+    if repeated.isEmpty():
+        return left
+    once = rows.join(repeated, same).dropDuplicates(["doc_id", "text_sha256"])
+    return left.unionByName(once.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

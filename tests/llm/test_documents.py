@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logwarden.llm import exact_dedup, mixing, packing, quality, sampling, sharding, shingle_join, toxicity
 
@@ -53,6 +54,15 @@ def test_copies_keep_the_largest_id(docs, support):
     left = exact_dedup.drop_copies(docs, support=support)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == sorted(max(g) for g in by_digest.values())
+    assert {(r.doc_id, r.text, r.lang) for r in left.collect()} <= {(r.doc_id, r.text, r.lang) for r in docs.collect()}
+
+
+def test_copies_without_ids_leave_one_row(spark):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (1, "b"), (1, "b"), (1, "c"), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(str, exact_dedup.drop_copies(docs).select("doc_id", F.lower("text")).collect())) == sorted(
+        map(str, spark.createDataFrame([(None, "a"), (1, "b"), (1, "c"), (3, "")], "doc_id bigint, `lower(text)` string").collect())
+    )
 
 
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
@@ -84,7 +94,7 @@ def test_packing_round_trip(docs):
     assert set(out["doc_id"]) == set(texts)
 
 
-@pytest.mark.parametrize("text", ["It's I'LL don't!!", "J̌ ÀÉ ΣΑΣ.", "a\tb\x0bc。", "<|endoftext|> x"])
+@pytest.mark.parametrize("text", ["It's I'LL don't!!", "J̌ ÀÉ ΣΑΣ.", "a\tb\x0bc。", "<|endoftext|> x", "EKONOMİ, SPOR SİTESİ!"])
 def test_word_cache_encodes_like_the_tokenizer(text):
     from tokenizers import Tokenizer
 
@@ -93,6 +103,20 @@ def test_word_cache_encodes_like_the_tokenizer(text):
     assert np.frombuffer(packing.word_encoder(path)(text), dtype="<u4").tolist() == expected
 
 
+def test_word_cache_encodes_any_unicode_words_like_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    random.seed(8)
+    blocks = [(0x21, 0x7F), (0x21, 0x7F), (0xC0, 0x250), (0x300, 0x370), (0x370, 0x590), (0x1E00, 0x2070), (0x3040, 0x3100), (0x1F600, 0x1F640)]
+    letters = lambda: chr(random.randrange(*random.choice(blocks)))
+    made = ["".join(letters() for _ in range(random.randrange(1, 7))) + random.choice(["", ",", "!?", "'"]) for _ in range(50_000)]
+    plain, encode = Tokenizer.from_file(path), packing.word_encoder(path)
+    expected = [e.ids for e in plain.encode_batch(made, add_special_tokens=False)]
+    differ = [w for w, ids in zip(made, expected) if np.frombuffer(encode(w), dtype="<u4").tolist() != ids]
+    assert differ == []
+
+
 def test_cut_pieces_fill_their_slots():
     for tokens in (1, 15, 16, 17, 2047, 2049, 3000, 4095, 4096, 4097, 20000):
         pieces = packing.cut_document(tokens)
