@@ -13,9 +13,9 @@ from logwarden.functions.numeric import (
 from logwarden.functions.rules import DOMESTIC_KEYWORDS, is_4xx, is_5xx, is_domestic, threat_flags
 from logwarden.functions.text import (
     base_name,
-    clean_utf8,
     csv_fields,
     drop_replacement_chars,
+    drop_undecodable,
     export_label,
     file_stem,
     strip_text,
@@ -35,11 +35,11 @@ from logwarden.functions.timefmt import (
 __all__ = [
     "DOMESTIC_KEYWORDS",
     "base_name",
-    "clean_utf8",
     "csv_fields",
     "date_from_digits",
     "decimal_or_null",
     "drop_replacement_chars",
+    "drop_undecodable",
     "export_label",
     "file_stem",
     "floor_minute",

@@ -22,9 +22,17 @@ def drop_replacement_chars(col: Column) -> Column:
     return F.replace(col, F.lit(REPLACEMENT_CHAR), F.lit(""))
 
 
-def clean_utf8(col: Column) -> Column:
-    """Makes raw text valid UTF-8 and drops the replacement characters that produces."""
-    return drop_replacement_chars(F.make_valid_utf8(col))
+def drop_undecodable(raw: Column) -> Column:
+    """Raw bytes as text, without the bytes that are not valid UTF-8 and with everything else kept.
+
+    Decoding marks such bytes with U+FFFD, which a text may also hold itself.  So its own marks
+    are written in another way first: a private-use character followed by 1, and the private-use
+    character itself as that character followed by 0.
+    """
+    escape = "\ue000"
+    escaped = F.replace(F.replace(raw.cast("string"), F.lit(escape), F.lit(escape + "0")), F.lit(REPLACEMENT_CHAR), F.lit(escape + "1"))
+    decoded = drop_replacement_chars(F.make_valid_utf8(escaped))
+    return F.replace(F.replace(decoded, F.lit(escape + "1"), F.lit(REPLACEMENT_CHAR)), F.lit(escape + "0"), F.lit(escape))
 
 
 def base_name(path: Column) -> Column:

@@ -42,7 +42,9 @@ def _group(text: Column, idx: int, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
 
-def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEFAULT_TZ, drop_marks: bool = True
+) -> DataFrame:
     """Adds the parsed fields to every line.
 
     Added columns: ``matched`` (the cleaned line contains the format), ``ip``,
@@ -50,10 +52,11 @@ def parse_access_log(lines: DataFrame, pattern: str = LOG_PATTERN, tz: str = DEF
     ``response_ms``, ``ts_utc`` (the instant as UTC wall clock), ``ts`` (the
     wall clock in ``tz``) and ``valid`` (matched with a valid time).  Catalyst
     drops the regular-expression groups a query does not use.  Fields of unmatched lines are empty or null and
-    ``ts`` is null for them.  U+FFFD marks are removed before matching.  Each
+    ``ts`` is null for them.  U+FFFD marks are removed before matching, unless ``drop_marks`` is False
+    because undecodable bytes have gone already.  Each
     step is its own projection, so every regular expression runs once per line.
     """
-    clean = lines.withColumn("_clean", drop_replacement_chars(F.col("value")))
+    clean = lines.withColumn("_clean", drop_replacement_chars(F.col("value")) if drop_marks else F.col("value"))
     c = F.col("_clean")
     # The partition id is non-deterministic, which stops Catalyst from pushing later
     # filters below this projection and evaluating the regular expression a second time.

@@ -20,6 +20,7 @@ from logwarden.functions.timefmt import DEFAULT_TZ
 from logwarden.operators import enrich, parse, summarize
 from logwarden.session import cut_lineage, run_folder
 from logwarden.sources import sinks, tables
+from logwarden.sources.files import file_lines
 
 
 SUMMARY_INPUT = ("source", "ip", "ts", "status")
@@ -55,6 +56,30 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_table(spark, paths["quarantine"])
 
 
+def run_log_files(files: DataFrame, out_root: str) -> DataFrame:
+    """Parses whole log files (``file_name``, ``content``) and returns their valid requests.
+
+    Every parsed line is stored in ``out_root/lines``, and ``out_root/file_stats`` counts the total,
+    parsed and skipped lines of every file, empty files included.
+    """
+    fields = [c for c in parse.REQUEST_COLUMNS if c != "record_id"]
+    parsed = parse.parse_access_log(file_lines(files), drop_marks=False).select("file_name", *fields, "matched", "valid")
+    path = sinks.write_tables({"lines": parsed}, out_root)["lines"]
+    parsed = sinks.read_table(files.sparkSession, path)
+    counts = parsed.groupBy("file_name").agg(F.count("*").alias("total"), F.count_if("matched").alias("parsed"))
+    total, found = (F.coalesce(name, F.lit(0)) for name in ("total", "parsed"))
+    stats = files.select("file_name").join(counts, "file_name", "left").select(
+        "file_name", total.alias("total_lines"), found.alias("parsed"), (total - found).alias("skipped")
+    )
+    sinks.write_tables({"file_stats": stats}, out_root)
+    return parsed.filter("valid").select("file_name", *fields)
+
+
+def raw_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed requests of whole log files as they land, with line counts per file in a new run folder."""
+    return run_log_files(tables.log_files(spark, tables_dir), run_folder(spark, "raw_log_files"))
+
+
 def enriched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid request with the ASN and organisation of its client address."""
     return enriched(spark, tables_dir)

@@ -37,6 +37,9 @@ ORACLE_QUERIES = (
     "enriched_requests",
     "domestic_split_stats",
     "traffic_by_asn",
+    "ip_sessions",
+    "scanner_successes",
+    "feed_export_changes",
 )
 
 
@@ -44,6 +47,7 @@ FRAGMENTS = {
     "parsed_requests": "parsed_requests",
     "clean_feed": "feed_clean",
     "daily_ip_summary": "daily_ip_summary",
+    "daily_threat_flags": "daily_threat_flags",
     "asn_block_bounds": "asn_block_bounds",
     "asn_lookup": "asn_lookup",
     "enriched_requests": "enriched_requests",

@@ -36,3 +36,13 @@ def abuse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text lines of stored daily per-IP summary CSV files."""
     return read_table(spark, tables_dir, "summary_lines")
+
+
+def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole access-log files as they land: file_name and content (bytes)."""
+    return read_table(spark, tables_dir, "log_files")
+
+
+def feed_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reputation-feed exports as workbook files: file_name and content (bytes)."""
+    return read_table(spark, tables_dir, "feed_workbooks")

@@ -39,6 +39,9 @@ SPARK_QUERIES = {
     "enriched_requests": daily.enriched_requests,
     "domestic_split_stats": daily.domestic_split_stats,
     "traffic_by_asn": traffic.traffic_by_asn,
+    "ip_sessions": traffic.ip_sessions,
+    "scanner_successes": traffic.scanner_successes,
+    "feed_export_changes": reputation.feed_export_changes,
 }
 TABLES = ("access_lines", "asn_blocks", "abuse_reports", "summary_lines")
 
