@@ -106,16 +106,12 @@ def log_name_date(name: Column) -> Column:
 
 
 def date_from_digits(name: Column) -> Column:
-    """Joins all digits of a name and reads the last eight as ``yyyyMMdd``; null if not a date."""
+    """Joins all digits of a name and reads the last eight as ``yyyyMMdd``.
+
+    Null if that is no date from 1677-09-22 to 2262-04-11, the days whose times fit 64-bit nanoseconds.
+    """
     digits = F.regexp_replace(name, "[^0-9]", "")
-    last8 = F.substring(digits, -8, 8)
-    parts_ok = F.length(digits) >= 8
-    stamp = F.try_make_timestamp_ntz(
-        _int(F.substring(last8, 1, 4)),
-        _int(F.substring(last8, 5, 2)),
-        _int(F.substring(last8, 7, 2)),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    return F.when(parts_ok, F.to_date(stamp))
+    last8 = F.when(F.length(digits) >= 8, F.right(digits, F.lit(8)))
+    parts = [F.substring(last8, at, length).try_cast("int") for at, length in ((1, 4), (5, 2), (7, 2))]
+    day = F.to_date(F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)))
+    return F.when(day.between("1677-09-22", "2262-04-11"), day)

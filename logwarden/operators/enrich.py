@@ -199,12 +199,6 @@ def tag_domestic(df: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) ->
     return df.withColumn("is_domestic", is_domestic(F.col("org"), keywords))
 
 
-def split_domestic(enriched: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS):
-    """Returns (all, non-domestic, domestic); unknown organisations count as non-domestic."""
-    flag = is_domestic(F.col("org"), keywords)
-    return enriched, enriched.filter(~flag), enriched.filter(flag)
-
-
 def domestic_split_stats(enriched: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
     """Per source: requests before the domestic filter, after it, and domestic only."""
     flag = is_domestic(F.col("org"), keywords)

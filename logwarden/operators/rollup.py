@@ -106,7 +106,7 @@ def summary_file_check(lines: DataFrame) -> DataFrame:
 def daily_summary_rows(lines: DataFrame) -> DataFrame:
     """Normalised data rows of the in-scope, accepted summary files.
 
-    Counts are truncated numbers, 0 when empty, not numeric, ``nan`` or absent;
+    A missing address is the text ``nan``.  Counts are truncated numbers, 0 when empty, not numeric, ``nan`` or absent;
     times read ``yyyy-MM-dd HH:mm:ss`` else null; ``dur_min`` is the stored value
     (1 when not numeric) or, without that column, the observed span; both are
     raised to at least 1.  ``file_date`` comes from the digits of the file name.
@@ -124,7 +124,7 @@ def daily_summary_rows(lines: DataFrame) -> DataFrame:
         "week",
         "file_name",
         "line_no",
-        field("pos_ip").alias("ip"),
+        F.coalesce(F.nullif(field("pos_ip"), F.lit("")), F.lit("nan")).alias("ip"),
         truncated_or_zero(field("pos_hits")).alias("hits"),
         truncated_or_zero(field("pos_c4")).alias("cnt_4xx"),
         truncated_or_zero(field("pos_c5")).alias("cnt_5xx"),
@@ -227,11 +227,6 @@ def weekly_report_from_lines(lines: DataFrame, dur_mode: str = "sum") -> DataFra
     return weekly.join(rejected_weeks(lines), "week", "left_anti")
 
 
-def rank_weekly(weekly: DataFrame) -> DataFrame:
-    """Orders by weekly hits, then rate, both descending (ties by ip)."""
-    return weekly.orderBy(F.desc("hits_week"), F.desc("rpm_week"), F.asc("ip"))
-
-
 def _non_empty_ordinals(lines: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Non-empty lines with their 1-based ordinal among the non-empty lines of their file.
 
@@ -316,32 +311,36 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def select_files(files: DataFrame, folder: str, pattern: str = "*.csv", recursive: bool = False) -> DataFrame:
-    """File names below ``folder`` whose base name matches ``pattern``.
+def summary_files_scan(lines: DataFrame, pattern: str = "*.csv") -> DataFrame:
+    """For every week folder ``ip_summary/<week>``, the files a flat and a recursive scan select.
 
-    Flat selection keeps files directly in the folder; recursive selection also
-    keeps matching files in any subfolder.  ``files`` has a ``file_name`` column.
+    A week folder whose flat scan selects no file is an error.
     """
-    prefix = folder.rstrip("/") + "/"
-    name_re = glob_to_regex(pattern)
-    rel = F.substring(F.col("file_name"), len(prefix) + 1, 1 << 30)
-    under = F.col("file_name").startswith(prefix)
-    direct = ~rel.contains("/")
-    ok = under & base_name(F.col("file_name")).rlike(name_re) & (F.lit(recursive) | direct)
-    return files.filter(ok)
+    name = F.col("file_name")
+    files = lines.select("file_name").distinct().withColumns(
+        {
+            "week": F.regexp_extract(name, WEEK_FOLDER_PATTERN, 1),
+            "_direct": ~F.regexp_extract(name, r"^ip_summary/[^/]+/(.*)$", 1).contains("/"),
+            "_named": base_name(name).rlike(glob_to_regex(pattern)),
+        }
+    )
+    files = files.filter(F.col("week") != "")
+    chosen = files.groupBy("week").agg(F.count_if(F.col("_direct") & F.col("_named")).alias("chosen"))
+    empty = chosen.filter(F.col("chosen") == 0).select("week").first()
+    if empty is not None or chosen.isEmpty():
+        raise FileNotFoundError(f"no summary file in {'ip_summary' if empty is None else empty.week} matches {pattern}")
+    deep = files.filter("_named").select("week", F.lit(True).alias("recursive"), "file_name")
+    flat = files.filter("_named and _direct").select("week", F.lit(False).alias("recursive"), "file_name")
+    return flat.unionByName(deep)
 
 
-def summary_files_scan(lines: DataFrame, pattern: str = "*.csv") -> DataFrame:
-    """For every week folder ``ip_summary/<week>``, the files a flat and a recursive scan select."""
-    files = lines.select("file_name").distinct()
-    name_re = glob_to_regex(pattern)
-    if files.filter(base_name(F.col("file_name")).rlike(name_re)).isEmpty():
-        raise FileNotFoundError(f"no summary file matches {pattern}")
-    week = F.regexp_extract(F.col("file_name"), WEEK_FOLDER_PATTERN, 1)
-    rest = F.regexp_extract(F.col("file_name"), r"^ip_summary/[^/]+/(.*)$", 1)
-    candidates = files.withColumns({"week": week, "_rest": rest}).filter(
-        (F.col("week") != "") & base_name(F.col("file_name")).rlike(name_re)
+def summary_cells(lines: DataFrame) -> DataFrame:
+    """Data lines of in-scope summary files with an ``IP`` column: ``file_name``, ``line_no`` and ``cells`` (text by column name)."""
+    files = summary_file_headers(lines).filter(F.col("in_scope") & (F.col("pos_ip") > 0)).select("file_name", "header")
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select("file_name", "line_no", "line")
+    named = data.join(files, "file_name").withColumn("_f", csv_fields(F.col("line")))
+    cells = F.transform(
+        F.array_distinct("header"),
+        lambda name: F.struct(name, F.try_element_at(F.col("_f"), F.array_position("header", name).cast("int"))),
     )
-    flat = candidates.filter(~F.col("_rest").contains("/")).select("week", F.lit(False).alias("recursive"), "file_name")
-    deep = candidates.select("week", F.lit(True).alias("recursive"), "file_name")
-    return flat.unionByName(deep)
+    return named.select("file_name", "line_no", F.map_from_entries(cells).alias("cells"))

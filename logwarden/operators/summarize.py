@@ -64,11 +64,6 @@ def request_rate(summary: DataFrame) -> DataFrame:
     return summary.withColumn("dur_min", dur).withColumn("rpm", round2(F.col("hits") / F.col("dur_min")))
 
 
-def rank_by_hits(summary: DataFrame) -> DataFrame:
-    """Orders summary rows by hits, descending; ties by ip so the order is fixed."""
-    return summary.orderBy(F.desc("hits"), F.asc("ip"))
-
-
 def rank_within(df: DataFrame, n: int, by: Sequence[str], order) -> DataFrame:
     """Top ``n`` rows per ``by`` group in ``order`` with a 1-based ``rank`` column."""
     window = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)

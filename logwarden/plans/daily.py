@@ -217,9 +217,7 @@ def run_daily_report(
         )
         sinks.write_tables({"rejected_lines": rejected}, run_root)
         requests_df = parsed.filter(F.col("valid")).select(*parse.REQUEST_COLUMNS).distinct()
-        enriched_df = enrich.enrich_requests(requests_df, enrich.asn_block_bounds(blocks)).withColumn(
-            "is_domestic", is_domestic(F.col("org"), keywords)
-        )
+        enriched_df = enrich.tag_domestic(enrich.enrich_requests(requests_df, enrich.asn_block_bounds(blocks)), keywords)
         sinks.write_tables({"before_filter": enriched_df}, run_root, partition_by=("source",))
     finally:
         parsed.unpersist()

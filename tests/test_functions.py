@@ -147,11 +147,14 @@ def test_log_time_to_seoul_under_any_session_zone(spark):
 
 def test_iso_week_and_file_dates(spark):
     df = spark.createDataFrame(
-        [("ip_summary_20250101_access",), ("ip_summary_20250101_access_v2",), ("no_date",), ("x_20241229",)],
+        [("ip_summary_20250101_access",), ("ip_summary_20250101_access_v2",), ("no_date",), ("x_20241229",),
+         ("x_16770921",), ("x_16770922",), ("x_22620411",), ("x_22620412",)],
         "name string",
     )
     rows = df.select(date_from_digits(F.col("name")).alias("d")).collect()
-    assert [r["d"] for r in rows] == [dt.date(2025, 1, 1), dt.date(250, 10, 12), None, dt.date(2024, 12, 29)]
+    assert [r["d"] for r in rows] == [
+        dt.date(2025, 1, 1), None, None, dt.date(2024, 12, 29), None, dt.date(1677, 9, 22), dt.date(2262, 4, 11), None
+    ]
     weeks = spark.createDataFrame([(dt.date(2024, 12, 30),), (dt.date(2025, 1, 15),), (dt.date(2021, 1, 3),)], "d date")
     assert [r[0] for r in weeks.select(iso_week_label(F.col("d"))).collect()] == ["2025W01", "2025W03", "2020W53"]
 

@@ -15,7 +15,7 @@ from logwarden.functions.text import csv_fields
 from logwarden.functions.timefmt import log_name_date
 from logwarden.operators import approx, reputation, rollup
 from logwarden.plans import daily
-from logwarden.plans.reputation import run_reputation_report
+from logwarden.plans.reputation import run_reputation_report, run_stored_match
 from logwarden.plans.weekly import run_weekly_report
 from logwarden.sources import files, sinks
 
@@ -121,6 +121,45 @@ def test_weekly_job_reports_rejected_and_copied_files(spark, scratch_dir):
         run_weekly_report(lines.limit(0), f"{scratch_dir}/none")
 
 
+def test_week_rejected_on_a_rerun_loses_its_rows(spark, scratch_dir):
+    row = "198.51.100.7,3,2025-01-01 23:59:00,2025-01-02 00:01:00"
+    for header, expected in (("IP,hits,first_seen,last_seen", 1), ("IP,hits,first_seen", 0)):
+        rows = [("ip_summary/2025W01/ip_summary_a_20250101_access.csv", n, line) for n, line in enumerate([header, row], 1)]
+        run_weekly_report(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), f"{scratch_dir}/w")
+        assert spark.read.option("header", True).csv(f"{scratch_dir}/w").count() == expected
+
+
+def test_missing_addresses_of_summaries_read_nan(spark):
+    texts = ["hits,IP,first_seen,last_seen", "3,,2025-01-01 23:59:00,", '4,"",,', "5"]
+    rows = [("ip_summary/2025W01/ip_summary_a_20250101_access.csv", n, line) for n, line in enumerate(texts, 1)]
+    found = rollup.daily_summary_rows(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert sorted((r.ip, r.hits) for r in found.collect()) == [("nan", 3), ("nan", 4), ("nan", 5)]
+
+
+def test_match_with_stored_summaries(spark, scratch_dir):
+    contents = {
+        "2025W01/a_20250101.csv": ["IP,hits,rpm,Org", "198.51.100.1 ,12.0,n/a,X", ",1,2.5,", "198.51.100.2,7,1,Y"],
+        "2025W01/b_20250102.csv": ["hits,IP", "4,198.51.100.1", "5,198.51.100.1"],
+        "2025W01/c_20250103.csv": ["hits,first_seen", "4,198.51.100.1"],
+    }
+    rows = [(f"ip_summary/{name}", n, line) for name, text in contents.items() for n, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    feed = spark.createDataFrame(
+        [("1_a", "198.51.100.1", "50", "Net"), ("1_a", None, "60", None), ("2_b", "198.51.100.9", "70", "Else")],
+        "export_file string, ipAddress string, abuseConfidenceScore string, org string",
+    )
+    found = run_stored_match(feed, lines, f"{scratch_dir}/m").collect()
+    assert sorted((r.file_name[-14:-13], r.line_no, r.score, r.hits, r.rpm, r.org_abuse, r.Org_all) for r in found) == [
+        ("a", 2, 50.0, 12.0, None, "Net", "X"), ("a", 3, 60.0, 1.0, 2.5, None, ""),
+        ("b", 2, 50.0, 4.0, None, "Net", None), ("b", 3, 50.0, 5.0, None, "Net", None),
+    ]
+    read = lambda name: spark.read.parquet(f"{scratch_dir}/m/{name}").collect()
+    counts = {(r.export, r.file_name[-14:-13]): tuple(r)[2:] for r in read("summary")}
+    assert counts == {("1", "a"): (2, 3, 2, 0, 1), ("1", "b"): (2, 2, 2, 1, 0), ("2", "a"): (1, 3, 0, 1, 3), ("2", "b"): (1, 2, 0, 1, 2)}
+    assert sorted((r.score, len(r.found_in)) for r in read("only_in_abuse")) == [(60.0, 1), (70.0, 0)]
+    assert len(read("only_in_all")) == 5 and [r[0][-14:] for r in read("files_without_ip")] == ["c_20250103.csv"]
+
+
 def test_date_of_log_names(spark):
     names = ["web_20250106_access", "web_20250106_access2", "web7_20250106_access", "web_20250230_access", "web", None]
     table = spark.createDataFrame([(n,) for n in names], "name string")
