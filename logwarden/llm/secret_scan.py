@@ -11,7 +11,8 @@ expressions and Spark's own forest.
 Training uses at most ``TRAINING_ROWS`` labelled findings, those with the smallest hash.
 
 Defined results: null and empty texts have no findings; a secret that occurs twice in a text is
-found twice, in order; repeated rows give repeated findings; a null path has no words.  Labelled
+found twice, in order; repeated rows give repeated findings; a null path has no words; an empty
+table gives an empty result.  Without labelled findings every candidate is reported, unscored.  Labelled
 findings of one kind only are an error, as nothing can be learned from them.
 """
 
@@ -48,13 +49,15 @@ _KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-|eyJ|AIza"
 _RUN = "A-Za-z0-9+/_\\-"
 _QUOTE = "[\"'`]"
 #: A name that holds a secret word, to its end; it may be quoted or an index itself.
-_NAME = f"(?i:{_SECRET_WORDS})[\\w.\\-]{{0,24}}+{_QUOTE}?\\]?"
+_NAME = f"(?i:{_SECRET_WORDS})[\\w.\\-]*+{_QUOTE}?\\]?"
 #: What stands before a quoted and before a bare value.
 _BEFORE_QUOTED = f"{_NAME}[^\"'`\\n]{{0,16}}(?<!\\w\\w){_QUOTE}"
-_BEFORE_BARE = f"{_NAME}\\s{{0,8}}[:=>]{{1,3}}\\s{{0,8}}(?:(?i:bearer|basic|token)\\s{{1,8}})?(?=[^\\s\"'`])"
+_BEFORE_BARE = f"{_NAME}\\s*+[:=>]{{1,3}}\\s*+(?:(?i:bearer|basic|token)\\s++)?(?=[^\\s\"'`])"
 _QUOTED = "(?:(?<=\").+?(?=(?<!\\\\)\")|(?<=').+?(?=(?<!\\\\)')|(?<=`).+?(?=(?<!\\\\)`))"
-_BARE = f"(?:[^\\s\"'`<]|<(?!/)){{1,512}}?(?=[,;)\\]}}]{{0,4}}(?:[\\s\"'`]|</|\\z))"
-_ASSIGNED_NAME = f"[\\w\\-]{{0,40}}?{_NAME}\\s{{0,8}}(?::|=(?!=))\\s{{0,8}}{_QUOTE}?[^\\s\"'`]"
+#: A bare value runs to the next space, quote or end tag; brackets and marks that close what is around it come off later.
+_BARE = "(?!</)[^\\s\"'`<]*+(?:<(?!/)[^\\s\"'`<]*+)*+"
+_CLOSING = "(?<=.)[,;)\\]}]{1,4}$"
+_ASSIGNED_NAME = f"[\\w\\-]*?{_NAME}\\s*+(?::|=(?!=))\\s*+{_QUOTE}?[^\\s\"'`]"
 _ALONE = (
     f"(?<![{_RUN}])(?=[A-Za-z+/_\\-]*+[0-9]|{_KEY_PREFIXES})(?=[{_RUN}]{{{MIN_LENGTH}}})(?!{_ASSIGNED_NAME})"
     f"[{_RUN}]{{{MIN_LENGTH},}}+={{0,2}}"
@@ -95,11 +98,17 @@ def features() -> dict[str, Column]:
     }
 
 
-def _value(match: Column) -> Column:
+def _without_name(match: Column) -> Column:
     """A match of ``CANDIDATE`` without the name before it."""
     return F.regexp_replace(match, f"^(?:{_BEFORE_QUOTED}|{_BEFORE_BARE})(?=.)", "")
 
 
+def _value(match: Column) -> Column:
+    """The value in a match of ``CANDIDATE``: a bare one without what closes the text around it."""
+    found = _without_name(match)
+    return F.when(match.rlike(f"^{_BEFORE_QUOTED}(?=.)"), found).otherwise(F.regexp_replace(found, _CLOSING, ""))
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "path") -> DataFrame:
     """One row per candidate: doc_id, path, nth (from 0), before, value and after."""
     pattern = F.lit(CANDIDATE)
@@ -125,10 +134,13 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lambda match, near: F.struct(
                         _value(match).alias("value"),
                         F.right(
-                            F.concat(near["before"], F.left(match, F.length(match) - F.length(_value(match)))),
+                            F.concat(near["before"], F.left(match, F.length(match) - F.length(_without_name(match)))),
                             F.lit(NEAR_BEFORE),
                         ).alias("before"),
-                        F.left(near["after"], F.lit(NEAR_AFTER)).alias("after"),
+                        F.left(
+                            F.concat(F.substring(_without_name(match), F.length(_value(match)) + 1, F.length(match)), near["after"]),
+                            F.lit(NEAR_AFTER),
+                        ).alias("after"),
                     ),
                 )
             ).alias("nth", "near"),
@@ -142,24 +154,30 @@ def _assembled(findings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(findings.withColumns(columns))
 
 
-def fit_forest(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> RandomForestClassificationModel:
-    """Trains on ``labelled`` findings: path, before, value, after and is_secret."""
+def fit_forest(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> RandomForestClassificationModel | None:
+    """Trains on ``labelled`` findings: path, before, value, after and is_secret; without any there is no forest."""
     order = F.xxhash64("path", "before", "value", "after")
     sample = _assembled(labelled.orderBy(order, "value").limit(max_rows))
     sample = sample.select("features", F.col("is_secret").cast("double").alias("label"))
-    if sample.select("label").distinct().count() < 2:
+    kinds = sample.select("label").distinct().count()
+    if kinds == 0:
+        return None
+    if kinds < 2:
         raise ValueError("labelled findings must hold both secrets and false alarms")
     return RandomForestClassifier(numTrees=40, maxDepth=7, seed=5).fit(sample)
 
 
 def scan(
     docs: DataFrame,
-    model: RandomForestClassificationModel,
+    model: RandomForestClassificationModel | None,
     id_col: str = "doc_id",
     text_col: str = "text",
     path_col: str = "path",
 ) -> DataFrame:
-    """Every candidate with its score and whether it is reported as a secret."""
+    """Every candidate with its score and whether it is reported as a secret; without a model all are."""
+    if model is None:
+        found = candidates(docs, id_col, text_col, path_col)
+        return found.withColumns({"score": F.lit(None).cast("double"), "is_secret": F.lit(True)})
     scored = model.transform(_assembled(candidates(docs, id_col, text_col, path_col)))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "path", "nth", "before", "value", "after", score.alias("score")).withColumn(
