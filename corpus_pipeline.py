@@ -13,8 +13,20 @@ from logwarden.session import cut_lineage
 from logwarden.sources.tables import read_table
 
 
+#: How many whole texts a Python worker is given at a time; the default of 10,000 takes hundreds of megabytes.
+TEXTS_AT_A_TIME = 1_000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Lets this session send texts to Python workers in batches that they can hold beside their models."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_A_TIME:
+        spark.conf.set(setting, TEXTS_AT_A_TIME)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the severity model, trained on the labelled ones, does not reject."""
+    _in_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels")
     return toxicity.drop_toxic(docs, toxicity.fit_severity(toxicity.graded_documents(docs, labels)))
 
@@ -26,11 +38,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies."""
+    _in_small_batches(spark)
     return shingle_join.keep_one_per_class(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of scarce languages repeated until the languages reach their target weights."""
+    _in_small_batches(spark)
     known = mixing.labelled_languages(docs, read_table(spark, sf_dir, "labels"))
     mixture, _ = mixing.fit_mixture(docs, known, mixing.LANGUAGE_WEIGHTS, max_rate=float("inf"))
     return mixing.draw(docs, mixture)
@@ -38,6 +52,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    _in_small_batches(spark)
     return packing.pack(docs, packing.tokenizer_path())
 
 
