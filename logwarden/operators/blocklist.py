@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.ip import ipv4_to_long, shift_left, shift_right
+from logwarden.functions.ip import ipv4_to_long, is_ipv4, shift_left, shift_right
 
 _HALF = 16
 
@@ -66,3 +66,41 @@ def covering_networks(addresses: DataFrame) -> DataFrame:
         "addresses",
         "hits",
     )
+
+
+def _networks_around(number: Column) -> Column:
+    """All 33 networks that hold an address, as text."""
+
+    def network(bits: Column) -> Column:
+        begin = shift_left(shift_right(number, bits), bits)
+        return F.concat(long_to_ipv4(begin), F.lit("/"), (32 - bits).cast("string"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(32)), network)
+
+
+def backtest(weekly: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Holds each week's blocklist against the traffic of the week after it.
+
+    ``weekly`` has week, next_week, ip, flags and hits; ``traffic`` has week, ip, requests and ok, one row
+    per week and address.  A list whose next week has no traffic gives no rows.  Its networks hold flagged
+    addresses only, so the traffic that they would have stopped is that of addresses flagged before.
+    """
+    flagged = weekly.filter((F.col("flags") != "") & is_ipv4(F.col("ip")))
+    next_week = weekly.select("week", "next_week").distinct()
+    lists = covering_networks(flagged).select("week", "network").join(next_week, "week")
+    lists = lists.select(F.col("next_week").alias("week"), "network").join(traffic.select("week").distinct(), "week", "left_semi")
+    before = flagged.select(F.col("next_week").alias("week"), "ip")
+    again = flagged.select("week", "ip", F.lit(True).alias("again"))
+    stopped = traffic.join(before, ["week", "ip"]).join(again, ["week", "ip"], "left")
+    found = (
+        stopped.withColumn("network", F.explode(_networks_around(ipv4_to_long(F.col("ip")))))
+        .join(lists, ["week", "network"], "left_semi")
+        .groupBy("week", "network")
+        .agg(
+            F.sum("requests").alias("stopped"),
+            F.sum("ok").alias("stopped_ok"),
+            F.count("*").alias("active_ips"),
+            F.count_if("again").alias("flagged_again"),
+        )
+    )
+    return lists.join(found, ["week", "network"], "left").na.fill(0)

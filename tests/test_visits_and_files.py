@@ -89,3 +89,25 @@ def test_log_files_give_requests_and_line_counts(spark, scratch_dir):
     ]
     stats = spark.read.parquet(scratch_dir + "/out/file_stats").orderBy("file_name").collect()
     assert [tuple(r) for r in stats] == [("x/a.log", 4, 3, 1), ("x/empty.log", 0, 0, 0)]
+
+
+def test_backtest_equals_a_look_at_every_address(spark):
+    random.seed(6)
+    address = lambda n: str(ipaddress.ip_address(0x0A000000 + n))
+    weeks = ["2024W52", "2025W01", "2025W02", "2025W04"]
+    following = dict(zip(weeks, ["2025W01", "2025W02", "2025W03", "2025W05"]))
+    weekly = [(w, following[w], address(n), random.choice(["", "", "HIGH_RPM"]), 1) for w in weeks for n in range(64) if random.random() < 0.8]
+    traffic = [(w, ip, random.randrange(1, 9), 1) for w, _, ip, _, _ in weekly]
+    weekly.append(("2024W52", "2025W01", "-", "HIGH_RPM", 1))
+    expected = set()
+    for week in weeks[:2]:
+        networks = ipaddress.collapse_addresses(ipaddress.ip_address(ip) for w, _, ip, flags, _ in weekly if w == week and flags and ip != "-")
+        for network in networks:
+            seen = [(ip, n) for w, ip, n, _ in traffic if w == following[week] and ipaddress.ip_address(ip) in network]
+            again = {ip for w, _, ip, flags, _ in weekly if w == following[week] and flags}
+            expected.add((following[week], str(network), sum(n for _, n in seen), len(seen), len(seen), sum(ip in again for ip, _ in seen)))
+    found = blocklist.backtest(
+        spark.createDataFrame(weekly, "week string, next_week string, ip string, flags string, hits bigint"),
+        spark.createDataFrame(traffic, "week string, ip string, requests bigint, ok bigint"),
+    ).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
