@@ -40,6 +40,13 @@ ORACLE_QUERIES = (
     "ip_sessions",
     "scanner_successes",
     "feed_export_changes",
+    "week_over_week_ips",
+    "flag_counts_by_week",
+    "top_error_urls",
+    "hourly_domestic_share",
+    "domestic_org_tags",
+    "flagged_ips_with_reputation",
+    "reputation_by_asn",
 )
 
 
@@ -48,6 +55,7 @@ FRAGMENTS = {
     "clean_feed": "feed_clean",
     "daily_ip_summary": "daily_ip_summary",
     "daily_threat_flags": "daily_threat_flags",
+    "weekly_rollup_from_requests": "weekly_rollup_from_requests",
     "asn_block_bounds": "asn_block_bounds",
     "asn_lookup": "asn_lookup",
     "enriched_requests": "enriched_requests",
