@@ -66,3 +66,9 @@ def csv_fields(line: Column) -> Column:
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     return F.transform(raw, unquote)
+
+
+def csv_line(fields: Column) -> Column:
+    """Joins an array of texts into one CSV line that ``csv_fields`` splits again; null is an empty field."""
+    quoted = F.transform(fields, lambda f: F.concat(F.lit('"'), F.replace(F.coalesce(f, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(quoted, ",")
