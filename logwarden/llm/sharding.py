@@ -2,13 +2,13 @@
 
 Records are ordered by the hash of their text, then by id.  A sample in which each
 record's chance follows its size gives quantile boundaries, which cut that order
-into many ranges of about equal bytes.  A range that still holds too much (one text
-repeated very often has one hash) is subdivided by id.  Running sums over the ranges
-place every record on one line of bytes, which is cut into equal shards.
+into many ranges of about equal bytes.  A range that still holds too much is subdivided by
+text, and a text whose copies alone are too much for a range and for a 32nd of a shard by id.  Running sums over
+the ranges place every record on one line of bytes, which is cut into equal shards.
 
-Only the sample and one row per range reach the driver or a broadcast; both are
-bounded by ``ranges``.  Copies of a text land in one shard unless their range was
-subdivided.
+Only the sample, one row per range and one per text that is too much for a range reach
+the driver or a broadcast; all are bounded by ``ranges``.  Copies of a text land in one
+shard unless they were split.
 
 Defined results: a null text has no bytes and the checksum of the empty text; every
 record weighs one byte more than its text, so empty texts are spread as well; rows
@@ -26,6 +26,8 @@ from logwarden.sources.tables import read_table
 
 RANGES = 1024
 SAMPLE_PER_RANGE = 32
+#: Copies of a text are kept together up to this part of a shard.
+KEPT_WHOLE = 1 / 32
 _UNIT = 1 << 40
 
 
@@ -76,12 +78,24 @@ def shard_by_bytes(
     )
     total = records.agg(F.sum("size")).first()[0] or 1
     limit = 2 * total / ranges
+    # Texts that are repeated too often for one range: at most half as many as there are ranges.
+    heavy = cut_lineage(
+        records.groupBy("key")
+        .agg(F.sum("size").alias("bytes"))
+        .filter(F.col("bytes") > max(limit, KEPT_WHOLE * total / shards))
+        .select("key", F.ceil(F.col("bytes") / limit).alias("key_parts"))
+        .withColumn("first_part", F.sum("key_parts").over(Window.orderBy("key")) - F.col("key_parts") + ranges)
+    )
     in_range = records.withColumn(
         "range", _range_of(F.col("key"), _boundaries(records, total, ranges, sample_per_range), ranges)
-    )
-    parts = in_range.groupBy("range").agg(F.ceil(F.sum("size") / limit).alias("parts"))
-    in_cell = in_range.join(F.broadcast(parts), "range").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts"))
+    ).join(F.broadcast(heavy), "key", "left")
+    whole = F.col("key_parts").isNull()
+    parts = in_range.filter(whole).groupBy("range").agg(F.ceil(F.sum("size") / limit).alias("parts"))
+    in_cell = in_range.join(F.broadcast(parts), "range", "left").withColumn(
+        "part",
+        F.when(whole, F.pmod(F.xxhash64("key", F.lit("part")), F.col("parts"))).otherwise(
+            F.col("first_part") + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("key_parts"))
+        ),
     )
     # One row per cell, so the running sum over all of them is small.
     cells = (
@@ -96,7 +110,7 @@ def shard_by_bytes(
     placed = cut_lineage(
         in_cell.join(F.broadcast(cells), ["range", "part"])
         .withColumns({"start": start, "place": F.row_number().over(in_order)})
-        .withColumn("start", F.when(F.col("parts") == 1, text_start).otherwise(F.col("start")))
+        .withColumn("start", F.when(whole, text_start).otherwise(F.col("start")))
         .withColumn("shard", F.least(F.floor(F.col("start") * shards / total), F.lit(shards - 1)).cast("int"))
         .select("doc_id", "size", "text_crc32", "range", "part", "place", "shard")
     )

@@ -76,6 +76,15 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert out.set_index("doc_id").loc[9999, ["size", "text_crc32"]].tolist() == [1, 0]
 
 
+def test_only_texts_too_large_for_a_range_are_split_over_shards(spark):
+    rows = [(i, f"text {i % 300} " * 9) for i in range(1200)] + [(5000 + i, "the same text " * 9) for i in range(900)]
+    rows += [(9000, "long " * 9000), (9001, "long " * 9000)]
+    out = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=8, ranges=16, sample_per_range=2).toPandas()
+    texts = dict(rows)
+    spread = out.assign(text=out["doc_id"].map(texts)).groupby("text")["shard"].nunique()
+    assert len(out) == len(rows) and set(spread[spread > 1].index) <= {"the same text " * 9, "long " * 9000}
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
