@@ -22,6 +22,7 @@ from logwarden.functions import (
     with_ipv6_flag,
     with_network_bounds,
 )
+from logwarden.functions.timefmt import log_name_date
 
 
 def python_bounds(text):
@@ -172,3 +173,10 @@ def test_strip_and_csv_fields(spark):
     assert rows[0]["t"] == "192.0.2.1"
     assert rows[1]["f"] == ["a", "b,c", "", 'say "hi"', ""]
     assert rows[2]["f"] == ["", "x"]
+
+
+def test_log_dates_read_the_name_once(spark):
+    assert str(log_name_date(F.col("name"))).count("regexp_extract") == 1
+    names = ["a_16770921_x", "a_16770922_x", "a_22620411_x", "a_22620412_x", "a_20250230_x", "a_2025_x", "2025-01-06", None]
+    found = spark.createDataFrame([(n,) for n in names], "name string").select(log_name_date(F.col("name"))).collect()
+    assert [r[0] for r in found] == [None, dt.date(1677, 9, 22), dt.date(2262, 4, 11), None, None, None, None, None]
