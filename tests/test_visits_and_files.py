@@ -8,7 +8,7 @@ import random
 import re
 
 from logwarden.operators import blocklist, visits
-from logwarden.plans import daily
+from logwarden.plans import daily, weekly
 from logwarden.sources.files import file_lines
 
 
@@ -111,3 +111,16 @@ def test_backtest_equals_a_look_at_every_address(spark):
         spark.createDataFrame(traffic, "week string, ip string, requests bigint, ok bigint"),
     ).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_weeks_are_compared_without_computing_them_twice(spark, scratch_dir):
+    rows = [("2024W52", "a", 5), ("2025W01", "a", 7), ("2025W03", "a", 1), ("2025W01", "b", 2)]
+    spark.createDataFrame(rows, "week string, ip string, hits_week bigint").write.parquet(f"{scratch_dir}/weekly")
+    found = weekly.week_over_week(spark.read.parquet(f"{scratch_dir}/weekly"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("2024W52", "a", 5, 0, 5, True),
+        ("2025W01", "a", 7, 5, 2, False),
+        ("2025W03", "a", 1, 0, 1, False),
+        ("2025W01", "b", 2, 0, 2, True),
+    }
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
