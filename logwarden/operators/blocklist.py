@@ -92,8 +92,10 @@ def backtest(weekly: DataFrame, traffic: DataFrame) -> DataFrame:
     before = flagged.select(F.col("next_week").alias("week"), "ip")
     again = flagged.select("week", "ip", F.lit(True).alias("again"))
     stopped = traffic.join(before, ["week", "ip"]).join(again, ["week", "ip"], "left")
+    # The number has its own column, so each address is parsed once, not once per network.
+    numbered = stopped.withColumn("_n", ipv4_to_long(F.col("ip")))
     found = (
-        stopped.withColumn("network", F.explode(_networks_around(ipv4_to_long(F.col("ip")))))
+        numbered.withColumn("network", F.explode(_networks_around(F.col("_n"))))
         .join(lists, ["week", "network"], "left_semi")
         .groupBy("week", "network")
         .agg(

@@ -113,6 +113,23 @@ def test_backtest_equals_a_look_at_every_address(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_backtest_reads_the_logs_once(spark, scratch_dir):
+    def line(source, ip, second, status):
+        return source, f'{ip} [06/Jan/2025:10:00:{second:02d} +0900] "GET /x HTTP/1.1" {status} 5'
+
+    # Requests made up for the test: 10.0.0.2 and 10.0.0.3 look like scanners in the first week.
+    lines = [line("web_20250106_access", f"10.0.0.{n}", n, 404 if n > 1 else 200) for n in (1, 2, 3)]
+    lines += [line("web_20250113_access", "10.0.0.2", n, 200) for n in range(3)]
+    lines += [line("web_20250113_access", "10.0.0.3", 9, 404), line("web_20250113_access", "10.0.0.1", 9, 200)]
+    rows = [(n, source, n, text) for n, (source, text) in enumerate(lines)]
+    table = spark.createDataFrame(rows, "record_id bigint, source string, line_no bigint, value string")
+    table.write.parquet(f"{scratch_dir}/access_lines.parquet")
+    found = weekly.blocklist_backtest(spark, scratch_dir)
+    assert [tuple(r) for r in found.collect()] == [("2025W03", "10.0.0.2/31", 4, 3, 2, 1)]
+    # The result comes from stored summaries; the logs are not parsed again for it.
+    assert not [f for f in found.inputFiles() if "access_lines" in f]
+
+
 def test_weeks_are_compared_without_computing_them_twice(spark, scratch_dir):
     rows = [("2024W52", "a", 5), ("2025W01", "a", 7), ("2025W03", "a", 1), ("2025W01", "b", 2)]
     spark.createDataFrame(rows, "week string, ip string, hits_week bigint").write.parquet(f"{scratch_dir}/weekly")
