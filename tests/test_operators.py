@@ -324,3 +324,17 @@ def test_requests_of_spaces_match_like_backtracking_quantifiers(spark):
     rows = {r["record_id"]: r for r in parse.parse_log_lines(lines_df(spark, values)).collect()}
     assert (rows[1]["url"], rows[1]["protocol"]) == (" ", " ")
     assert (rows[2]["url"], rows[2]["protocol"], rows[2]["response_ms"]) == ("a", " ", 7)
+
+
+def test_a_line_is_searched_once_for_all_fields(spark):
+    # Lines made up for the test, some with control characters, line ends or broken parts.
+    good = '1.2.3.4 [06/Jan/2025:10:00:13 +0900] "GET /a b HTTP/1.1" 200 512 7'
+    texts = [good, "junk " + good + " tail\nmore", good.replace("/a b", "/a\x1fb"), good.replace("/a b", "/a\nb"), "x\x1fy", "", None, good[:50], good[:-2], good + good]
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    parsed = parse.parse_access_log(lines)
+    names = ["ip", "time_text", "method", "url", "protocol"]
+    one_by_one = lines.select(*[F.regexp_extract("value", parse.LOG_PATTERN, n + 1) for n in range(5)])
+    assert parsed.select(*names).collect() == one_by_one.collect()
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert plan.count("regexp_extract(") == plan.count("ELSE regexp_extract(")
