@@ -208,8 +208,8 @@ def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     lot = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
     readings = F.ceil(rate_of(mixture, F.col("text")) - lot).cast("int")
-    rows = docs.withColumn("_readings", readings).filter(F.col("_readings") > 0)
-    return rows.withColumn("_readings", F.explode(F.array_repeat(F.lit(0), F.col("_readings")))).drop("_readings")
+    # No reading gives no row. A filter on the readings would rate each text twice, in two Python workers per task.
+    return docs.withColumn("_reading", F.explode(F.array_repeat(F.lit(0), readings))).drop("_reading")
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:

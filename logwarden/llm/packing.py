@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,9 @@ _ID_BYTES = 4
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, per_sequence int, lane int"
 )
+_PLACES = pa.schema(
+    [("per_sequence", pa.int32()), ("place", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
+)
 
 
 class _WordIds(dict):
@@ -203,10 +207,11 @@ def pack(
     after = placed.agg(F.max("sequence_id")).first()[0]
     after = 0 if after is None else after + 1
     places = [
-        (row.per_sequence, row.place, after + at, offset)
+        {"per_sequence": row.per_sequence, "place": row.place, "sequence_id": after + at, "offset": offset}
         for row, (at, offset) in zip(lengths, _first_fit([row.length for row in lengths], capacity))
     ]
-    last = spark.createDataFrame(places, "per_sequence int, place bigint, sequence_id bigint, offset bigint")
+    # As an Arrow table they reach Spark without Python workers of their own.
+    last = spark.createDataFrame(pa.Table.from_pylist(places, schema=_PLACES))
     closed = left.drop("sequence_id").join(F.broadcast(last), ["per_sequence", "place"])
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return full.select(*columns).unionByName(closed.select(*columns))

@@ -229,6 +229,26 @@ def test_scarce_languages_leave_no_text_out(spark, spanish):
     assert shares.get("es", 0) == pytest.approx(0.1 if spanish else 0, abs=0.01)
 
 
+def test_drawing_rates_each_text_once(spark):
+    rated = spark.sparkContext.accumulator(0)
+
+    class Counted(mixing.Mixture):
+        def rates(self, shares):
+            rated.add(len(shares))
+            return super().rates(shares)
+
+    # Rates are 0, 1 and 2.5 readings, by the language that a text is surely of.
+    class Known(mixing.DomainModel):
+        def shares(self, texts):
+            return np.array([[text == domain for domain in self.domains] for text in texts], dtype=float)
+
+    table = spark.createDataFrame([(i, ["none", "once", "more"][i % 3]) for i in range(300)], "doc_id bigint, text string")
+    mixture = Counted(Known(["none", "once", "more"]), np.inf, [np.array([1.0, 0.0, -1.5])])
+    found = dict(mixing.draw(table, mixture).groupBy("text").count().collect())
+    assert set(found) == {"once", "more"} and found["once"] == 100 and 200 < found["more"] < 300
+    assert rated.value == 300
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.group_copies(none).count() == 0
